@@ -136,7 +136,10 @@ def exact_cents_ratio(numer: Column, denom: Column) -> Column:
     b = F.abs(denom).cast("decimal(38,0)")
     r = a % b
     q = F.try_divide(F.try_subtract(a, r), b).cast("decimal(38,0)")
-    bump = F.when(F.try_multiply(r, F.lit(2)) >= b, F.lit(1)).otherwise(F.lit(0))
+    # Compare at one scale: mixed-scale decimal comparison may round the
+    # fractional side to the integral one's scale first.
+    twice_r = F.try_multiply(r, F.lit(2)).cast("decimal(38,6)")
+    bump = F.when(twice_r >= b.cast("decimal(38,6)"), F.lit(1)).otherwise(F.lit(0))
     cents = F.try_add(q, bump)
     return F.when(b != 0, F.try_divide(cents, F.lit(100)).cast("decimal(38,2)"))
 
