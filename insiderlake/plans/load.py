@@ -66,7 +66,7 @@ class LoadResult:
         return self.store.read("attempts").filter(F.col("batch_id").isin(self.batches))
 
 
-def _parsed_for(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
+def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     """Parsed first usable payload of every accession in ``keys``.
 
     When the key set is counted small enough, it is broadcast and filters the
@@ -130,7 +130,7 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     batch_id = batch_id if batch_id is not None else store.next_batch_id()
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     unfinished = backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=batch_id))
-    parsed = _parsed_for(t.filing_responses, unfinished)
+    parsed = parsed_for_keys(t.filing_responses, unfinished)
     if load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz):
         result.batches.append(batch_id)
     else:
@@ -158,7 +158,7 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
     unfinished = backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start))
-    parsed = _parsed_for(t.filing_responses, unfinished).checkpoint()
+    parsed = parsed_for_keys(t.filing_responses, unfinished).checkpoint()
     round_no = 0
     while True:
         batch_id = store.next_batch_id()
