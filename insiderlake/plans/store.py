@@ -136,7 +136,8 @@ class TradeStore:
     def committed_trades(self) -> DataFrame:
         """Trades written by batches whose ledger rows exist for the same accession."""
         ledger = self.read("ledger").select("accession_number", "batch_id")
-        return self.read("trades").join(ledger, ["accession_number", "batch_id"], "left_semi").drop("batch_id")
+        trades = self.read("trades").join(ledger, ["accession_number", "batch_id"], "left_semi")
+        return trades.select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())
 
     def all_trades(self) -> DataFrame:
         """Landed trades (ids as text) plus committed store trades."""
