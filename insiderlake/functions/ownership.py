@@ -53,36 +53,32 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-_OPEN_TAG = r"<ownershipDocument[\s/>]"
-# First complete element, or a self-closing one.
-_ELEMENT = r"(?s)<ownershipDocument(?:[\s>].*?</ownershipDocument\s*>|\s*/>)"
+# The first ownershipDocument element: complete, self-closing, or (when it
+# never closes) everything from its start tag on, which then fails to parse.
+_ELEMENT = r"(?s)<ownershipDocument(?:[\s>].*?</ownershipDocument\s*>|\s*/>|[\s>].*)"
 # An '&' that does not start one of XML's five entities or a character reference.
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 _ENVELOPE_TAG = "<ACCEPTANCE-DATETIME>"
 
 
-def has_document(body: Column) -> Column:
-    """True when the text contains an ownershipDocument start tag."""
-    return F.coalesce(body.rlike(_OPEN_TAG), F.lit(False))
+def raw_document(body: Column) -> Column:
+    """Text of the first ownershipDocument element as landed; '' when there is none."""
+    return F.regexp_extract(body, _ELEMENT, 0)
 
 
-def document_text(body: Column) -> Column:
-    """Text of the first ownershipDocument element, bare ampersands escaped.
+def has_document(raw: Column) -> Column:
+    """True when ``raw_document`` found an element."""
+    return F.coalesce(raw != "", F.lit(False))
 
-    When the element never closes, the text from its start tag to the end of
-    the body is returned, which then fails to parse and marks the document
-    as malformed.  Null when the body holds no document.
-    """
-    whole = F.regexp_extract(body, _ELEMENT, 0)
-    start = F.regexp_instr(body, F.lit(_OPEN_TAG))
-    unclosed = F.substring(body, start, 1 << 30)
-    text = F.when(whole != "", whole).otherwise(unclosed)
-    return F.when(has_document(body), F.regexp_replace(text, _BARE_AMPERSAND, "&amp;"))
+
+def document_text(raw: Column) -> Column:
+    """``raw_document`` with bare ampersands read as literal '&'; null without a document."""
+    return F.when(has_document(raw), F.regexp_replace(raw, _BARE_AMPERSAND, "&amp;"))
 
 
-def parse_document(body: Column) -> Column:
-    """Parsed ownershipDocument struct (see ``DOCUMENT_SCHEMA``), or null."""
-    return F.from_xml(document_text(body), DOCUMENT_SCHEMA, XML_OPTIONS)
+def parse_document(raw: Column) -> Column:
+    """Parsed ownershipDocument struct (see ``DOCUMENT_SCHEMA``) of a ``raw_document``, or null."""
+    return F.from_xml(document_text(raw), DOCUMENT_SCHEMA, XML_OPTIONS)
 
 
 def envelope_time_text(body: Column) -> Column:

@@ -30,8 +30,8 @@ from insiderlake.operators.trades import TRADES_COLUMNS, conform_wide, filing_fa
 from insiderlake.operators.validation import filing_rejections, validate_filings
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore
-from insiderlake.session import new_store_dir, shared_root
-from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches
+from insiderlake.session import materialize, new_store_dir, shared_root
+from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_by_accession
 from insiderlake.sources.responses import first_per_accession, usable_payloads
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
@@ -79,7 +79,7 @@ def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     small = keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     if small:
         usable = usable.join(F.broadcast(keys), "accession_number", "left_semi")
-    parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
+    parsed = first_per_accession(parse_fetches(spread_by_accession(usable)), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     parsed = parsed.select(
         "accession_number", "cik", "fetch_id", "fetched_at", "envelope", "has_document",
@@ -94,9 +94,9 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     """Load the claimed backlog rows as batch ``batch_id``; False if already complete."""
     if store.is_complete(batch_id):
         return False
-    facts = filing_facts(loadable_filings(claim, parsed), envelope_tz).checkpoint()
-    staged = conform_wide(facts, run_ts).checkpoint()
-    validated = validate_filings(facts, staged).checkpoint()
+    facts = materialize(filing_facts(loadable_filings(claim, parsed), envelope_tz))
+    staged = materialize(conform_wide(facts, run_ts))
+    validated = materialize(validate_filings(facts, staged))
 
     loaded = validated.filter(F.col("outcome") == LOADED).select("accession_number")
     store.write("trades", batch_id, staged.join(loaded, "accession_number", "left_semi"))
@@ -158,14 +158,14 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
     unfinished = backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start))
-    parsed = parsed_for_keys(t.filing_responses, unfinished).checkpoint()
+    parsed = materialize(parsed_for_keys(t.filing_responses, unfinished))
     round_no = 0
     while True:
         batch_id = store.next_batch_id()
         tried = store.read("attempts").filter(F.col("run_id") == result.run_id).select("accession_number")
         pending = backlog_ops.backlog_status(store.backlog(), store.ledger(before_batch=batch_id))
         pending = pending.join(tried, "accession_number", "left_anti")
-        claim = backlog_ops.backlog_next_batch(pending, n).drop("rank").checkpoint()
+        claim = materialize(backlog_ops.backlog_next_batch(pending, n).drop("rank"))
         if claim.isEmpty():
             break
         round_no += 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from insiderlake.operators import documents, lines, trades, validation
 from insiderlake.plans.common import as_of, loadable_facts, tables
 from insiderlake.plans.store import TradeStore
-from insiderlake.session import new_store_dir, shared_root
+from insiderlake.session import materialize, new_store_dir, shared_root
 from insiderlake.sources.filings import parsed_filings
 
 
@@ -79,7 +79,7 @@ def validate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filing_rejections(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Quarantine list of rejected filings by reason, written to the store's quarantine."""
     t = tables(spark, tables_dir)
-    facts = loadable_facts(t).checkpoint()
+    facts = materialize(loadable_facts(t))
     staged = trades.conform_wide(facts, as_of(None, t.filing_responses))
     rejected = validation.filing_rejections(validation.validate_filings(facts, staged), staged)
     shared_root(spark)

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and coalesces small
 # shuffle partitions at run time; skew-join splitting guards the hot issuer.
@@ -63,3 +64,17 @@ def new_store_dir(spark: SparkSession, name: str) -> str:
 def utc(ts: datetime) -> datetime:
     """Treat a naive datetime as UTC; aware ones are kept."""
     return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the shared folder, so a lost executor never forces
+    the plan to be recomputed.  Persisting first lets the checkpoint write
+    reuse the computed blocks instead of running the plan a second time.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

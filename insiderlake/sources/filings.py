@@ -14,22 +14,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderlake.functions.ownership import envelope_time_text, has_document, parse_document
+from insiderlake.functions.ownership import envelope_time_text, has_document, parse_document, raw_document
 from insiderlake.sources.responses import first_per_accession, usable_payloads
 
 PARSED_COLUMNS = ["envelope", "has_document", "doc"]
 
 
+def spread_by_accession(df: DataFrame) -> DataFrame:
+    """Hash-partition on accession when the scan yields fewer splits than cores.
+
+    A large landed table already has far more splits than cores, and then
+    nothing moves before the parse.  A small one (a single file with a few
+    row groups) would parse on a few cores only; spreading it by accession
+    uses every core, and the later per-accession step reuses the partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "accession_number")
+    return df
+
+
 def parse_fetches(usable: DataFrame) -> DataFrame:
     """Narrow step: each usable fetch -> envelope text, document flag, parsed document."""
-    return usable.select(
+    raw = usable.select(
         "accession_number",
         "cik",
         "fetch_id",
         "fetched_at",
         envelope_time_text(F.col("body")).alias("envelope"),
-        has_document(F.col("body")).alias("has_document"),
-        parse_document(F.col("body")).alias("doc"),
+        raw_document(F.col("body")).alias("raw"),
+    )
+    return raw.select(
+        "accession_number",
+        "cik",
+        "fetch_id",
+        "fetched_at",
+        "envelope",
+        has_document(F.col("raw")).alias("has_document"),
+        parse_document(F.col("raw")).alias("doc"),
     )
 
 
@@ -40,7 +62,8 @@ def parsed_filings(filing_responses: DataFrame) -> DataFrame:
     fetched_at, envelope, has_document, doc, well_formed.  ``well_formed`` is
     null without a document; ``doc`` is null unless well formed.
     """
-    parsed = first_per_accession(parse_fetches(usable_payloads(filing_responses)), PARSED_COLUMNS)
+    usable = spread_by_accession(usable_payloads(filing_responses))
+    parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return parsed.select(
         "accession_number",
