@@ -15,4 +15,4 @@ WITH ok AS (
            (doc -> member) ->> 'title' AS title
     FROM members
 )
-SELECT cik, arg_max(ticker, pos) AS ticker FROM directory GROUP BY cik
+SELECT cik, arg_max_null(ticker, pos) AS ticker FROM directory GROUP BY cik

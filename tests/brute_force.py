@@ -142,3 +142,90 @@ def combine(filing_lines):
         out.append(dict(x=x, trade_date=d, trade_type=tt, qty=q,
                         value=v.quantize(Decimal("0.01"), ROUND_HALF_UP), price=price))
     return out
+
+
+def counts(root):
+    return (
+        len(root.findall("reportingOwner")),
+        len(root.findall("nonDerivativeTable/nonDerivativeTransaction")),
+        len(root.findall("derivativeTable/derivativeTransaction")),
+    )
+
+
+def raw_lines(root):
+    """Every transaction with its verbatim leaf texts, numbered before drops."""
+    txs = [(False, t) for t in root.findall("nonDerivativeTable/nonDerivativeTransaction")]
+    txs += [(True, t) for t in root.findall("derivativeTable/derivativeTransaction")]
+    out = []
+    for no, (derivative, t) in enumerate(txs):
+        out.append(dict(
+            line_no=no,
+            is_derivative=derivative,
+            date_text=leaf(t.find("transactionDate")),
+            shares_text=leaf(t.find("transactionAmounts/transactionShares")),
+        ))
+    return out
+
+
+def date_of(text):
+    m = re.match(r"^(\d{4}-\d{2}-\d{2})", text or "")
+    if not m:
+        return None
+    try:
+        return pd.Timestamp(m.group(1)).date()
+    except ValueError:
+        return None
+
+
+def other_owner_names(root):
+    names = []
+    for o in root.findall("reportingOwner")[1:]:
+        e = o.find("reportingOwnerId/rptOwnerName")
+        if e is not None:
+            names.append(e.text or "")
+    return names
+
+
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+ATOM = "{http://www.w3.org/2005/Atom}"
+
+
+def iso_instant(text):
+    if text is None or not ISO.match(text):
+        return None
+    try:
+        ts = pd.Timestamp(text)
+    except ValueError:
+        return None
+    return ts.tz_convert("UTC").tz_localize(None).to_pydatetime()
+
+
+def feed_refs(feed: pd.DataFrame):
+    """(fetch_id, entry_pos, cik, accession, acceptance) from ok feed pages."""
+    out = []
+    for r in feed.itertuples():
+        if outcome(r.status, r.body) != "ok" or r.body is None:
+            continue
+        try:
+            root = ET.fromstring(r.body.encode("latin-1", errors="replace"))
+        except ET.ParseError:
+            continue
+        for pos, entry in enumerate(root.findall(f"{ATOM}entry")):
+            links = [link for link in entry.findall(f"{ATOM}link") if link.get("rel") == "alternate"]
+            updated = entry.find(f"{ATOM}updated")
+            if not links or updated is None or links[0].get("href") is None:
+                continue
+            parts = links[0].get("href").split("/")
+            if "data" not in parts:
+                continue
+            i = parts.index("data")
+            if len(parts) < i + 3:
+                continue
+            cik = parts[i + 1].zfill(10)
+            acc = parts[i + 2]
+            acc = acc[:10] + "-" + acc[10:12] + "-" + acc[12:]
+            when = iso_instant(updated.text or "")
+            if when is None:
+                continue
+            out.append((r.fetch_id, pos, cik, acc, when))
+    return out
