@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from insiderlake.functions.columns import undashed
+from insiderlake.operators.joins import bounded_broadcast
 
 BACKLOG_COLUMNS = ["cik", "accession_number", "status", "acceptance_datetime", "created_at"]
 PENDING = "pending"
@@ -171,3 +172,16 @@ def unfinished_backlog(to_process: DataFrame, processed: DataFrame) -> DataFrame
     return to_process.dropDuplicates(["accession_number"]).join(
         processed.select("accession_number"), "accession_number", "left_anti"
     )
+
+
+def unfinished_among(to_process: DataFrame, processed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``unfinished_backlog`` restricted to the accessions in ``keys``.
+
+    For a small key set (one micro-batch's payloads) the keys are broadcast
+    into both the backlog and the ledger scans, so neither of those growing
+    tables is shuffled; the anti-join then runs between two small sides.
+    """
+    keys = bounded_broadcast(keys.select("accession_number").distinct())
+    queued = to_process.join(keys, "accession_number", "left_semi").dropDuplicates(["accession_number"])
+    done = processed.select("accession_number").join(keys, "accession_number", "left_semi")
+    return queued.join(done, "accession_number", "left_anti")
