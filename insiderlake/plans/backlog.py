@@ -8,7 +8,7 @@ from insiderlake.operators import backlog
 from insiderlake.plans.common import tables
 from insiderlake.sources.responses import usable_payloads
 
-# Filings a load round claims by default (the configured batch size).
+# Filings a load round claims by default.
 DEFAULT_CLAIM = 500
 
 
