@@ -17,11 +17,13 @@ from insiderlake.functions.ownership import leaf_text
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def raw_lines(headed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def raw_lines(headed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """Explode documents into one row per transaction with its leaf texts.
 
     ``headed`` needs accession_number and doc; ``keep`` names extra columns to
     carry along.  Output texts are verbatim (null when the leaf is absent).
+    With ``outer`` a document without transactions keeps one row whose
+    line columns are null.
     """
     nd = F.coalesce(F.col("doc.nonDerivativeTable.nonDerivativeTransaction"), F.array())
     dv = F.coalesce(F.col("doc.derivativeTable.derivativeTransaction"), F.array())
@@ -29,7 +31,8 @@ def raw_lines(headed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.transform(nd, lambda t: F.struct(F.lit(False).alias("is_derivative"), t.alias("t"))),
         F.transform(dv, lambda t: F.struct(F.lit(True).alias("is_derivative"), t.alias("t"))),
     )
-    exploded = headed.select("accession_number", *keep, F.posexplode(tagged).alias("line_no", "line"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = headed.select("accession_number", *keep, explode(tagged).alias("line_no", "line"))
     t = F.col("line.t")
     amounts = t["transactionAmounts"]
     return exploded.select(
@@ -45,7 +48,7 @@ def raw_lines(headed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def typed_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_lines(raw: DataFrame, keep: tuple[str, ...] = (), drop_bad_dates: bool = True) -> DataFrame:
     """Parse leaf texts into the typed, signed line columns.
 
     trade_date is null for an absent or empty date; a date that does not
@@ -66,7 +69,8 @@ def typed_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     sign = F.when(x == "D", F.lit(-1)).otherwise(F.lit(1))
     qty = F.try_multiply(shares, sign)
     value = F.try_multiply(qty.cast("decimal(20,0)"), price).cast("decimal(38,6)")
-    return raw.filter(undated | trade_date.isNotNull()).select(
+    kept = raw.filter(undated | trade_date.isNotNull()) if drop_bad_dates else raw
+    return kept.select(
         "accession_number",
         *keep,
         "line_no",

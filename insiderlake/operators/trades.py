@@ -74,17 +74,37 @@ def filing_facts(loadable: DataFrame, envelope_tz: str = "UTC") -> DataFrame:
     )
 
 
-def combine_wide(facts: DataFrame) -> DataFrame:
-    """Merge the dated lines of each filing with a header and a valid time.
-
-    Groups by the accession, the trade key and the header columns (constant
-    per filing), so header values ride along without a join and the buffer
-    stays fixed-width for hash aggregation.  Keeps wide sums for validation.
+def trade_groups(facts: DataFrame) -> DataFrame:
+    """Every loadable filing's combined trades, in one pass over its document.
+
+    Rows with ``is_trade`` are the merged trades: dated lines of filings with
+    a header and a valid time, grouped by accession, code, date and type.
+    Every other line, and a filing with no lines at all, falls into one
+    placeholder row per filing (``is_trade`` false, null trade columns) that
+    carries the filing's ``malformed`` flag.  So every loadable filing has at
+    least one row, and validation needs no second pass over the documents.
+
+    Grouping also uses the header columns (constant per filing), so header
+    values ride along without a join and the buffer stays fixed-width for
+    hash aggregation.  Wide sums are kept for validation.
     """
-    ready = facts.filter(F.col("has_header") & F.col("time_valid"))
-    lines = typed_lines(raw_lines(ready, keep=tuple(HEADER_COLUMNS)), keep=tuple(HEADER_COLUMNS))
-    dated = lines.filter(F.col("trade_date").isNotNull())
-    sums = dated.groupBy(*TRADE_KEY, *HEADER_COLUMNS).agg(
+    ready = F.coalesce(F.col("has_header") & F.col("time_valid"), F.lit(False))
+    malformed = F.coalesce(F.col("has_document") & ~F.col("well_formed"), F.lit(False))
+    carry = (*HEADER_COLUMNS, "malformed", "_ready")
+    base = facts.select("accession_number", *HEADER_COLUMNS, malformed.alias("malformed"),
+                        ready.alias("_ready"), "doc")
+    lines = typed_lines(raw_lines(base, keep=carry, outer=True), keep=carry, drop_bad_dates=False)
+    is_trade = F.col("_ready") & F.col("line_no").isNotNull() & F.col("trade_date").isNotNull()
+
+    def only(c: str):
+        return F.when(F.col("is_trade"), F.col(c))
+
+    keyed = lines.withColumn("is_trade", is_trade).select(
+        "accession_number", *HEADER_COLUMNS, "malformed", "is_trade",
+        only("x").alias("x"), only("trade_date").alias("trade_date"), only("trade_type").alias("trade_type"),
+        only("qty").alias("qty"), only("value").alias("value"), only("price").alias("price"),
+    )
+    sums = keyed.groupBy(*TRADE_KEY, *HEADER_COLUMNS, "malformed", "is_trade").agg(
         F.try_sum(F.col("qty").cast("decimal(38,0)")).alias("qty_sum"),
         F.try_sum("value").alias("value_sum"),
         F.try_sum("price").alias("price_sum"),
@@ -98,12 +118,19 @@ def combine_wide(facts: DataFrame) -> DataFrame:
     return sums.select(
         *TRADE_KEY,
         *HEADER_COLUMNS,
-        price.alias("price_wide"),
-        F.when(qty_ok, F.col("qty_sum")).alias("qty_wide"),
-        round_cents(F.col("value_sum")).alias("value_wide"),
+        "malformed",
+        "is_trade",
+        F.when(F.col("is_trade"), price).alias("price_wide"),
+        F.when(F.col("is_trade") & qty_ok, F.col("qty_sum")).alias("qty_wide"),
+        F.when(F.col("is_trade"), round_cents(F.col("value_sum"))).alias("value_wide"),
     )
 
 
+def combine_wide(facts: DataFrame) -> DataFrame:
+    """Combined trades of filings with a header and a valid time, wide amounts kept."""
+    return trade_groups(facts).filter(F.col("is_trade")).drop("malformed", "is_trade")
+
+
 def _narrow(wide: DataFrame) -> list[Column]:
     return [
         F.col("price_wide").try_cast("decimal(14,2)").alias("price"),
@@ -129,14 +156,13 @@ def trade_id(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def conform_wide(facts: DataFrame, run_ts: datetime) -> DataFrame:
-    """Trades-table rows with wide amount columns kept for validation."""
-    wide = combine_wide(facts)
+def conform_groups(groups: DataFrame, run_ts: datetime) -> DataFrame:
+    """Trades-table columns for ``trade_groups`` rows, keeping wide and filing columns."""
     x = F.substring("x", 1, 1)
     trade_type = F.when(F.col("trade_type") == "", F.lit(None).cast("string")).otherwise(
         F.substring("trade_type", 1, 1)
     )
-    return wide.select(
+    return groups.select(
         trade_id(TRADE_KEY).alias("id"),
         x.alias("x"),
         "acceptance_datetime",
@@ -150,14 +176,21 @@ def conform_wide(facts: DataFrame, run_ts: datetime) -> DataFrame:
         "is_dir",
         "is_10_percent_owner",
         trade_type.alias("trade_type"),
-        *_narrow(wide),
+        *_narrow(groups),
         F.lit(run_ts).cast("timestamp").alias("created_at"),
         "price_wide",
         "qty_wide",
         "value_wide",
+        "malformed",
+        "is_trade",
     )
 
 
+def conform_wide(facts: DataFrame, run_ts: datetime) -> DataFrame:
+    """Trades-table rows with wide amount columns kept for validation."""
+    return conform_groups(trade_groups(facts), run_ts).filter(F.col("is_trade")).drop("malformed", "is_trade")
+
+
 def conform_trades(facts: DataFrame, run_ts: datetime) -> DataFrame:
     """Trades-table rows for every combined trade (no constraint check)."""
     return conform_wide(facts, run_ts).select(*TRADES_COLUMNS)

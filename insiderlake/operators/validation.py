@@ -8,9 +8,13 @@ aggregate) and turned into a sorted array of reason names.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insiderlake.operators.trades import conform_groups, trade_groups
+
 MALFORMED_XML = "malformed_xml"
 # Row checks: reason name -> predicate over a conform_wide row.
 _PRICE_LIMIT = 10**12
@@ -28,44 +32,48 @@ def row_checks() -> dict[str, Column]:
     }
 
 
-def validate_filings(facts: DataFrame, conformed_wide: DataFrame) -> DataFrame:
-    """Outcome per loadable filing: 'rejected' (any reason), 'empty' or 'loaded'.
+def validate_groups(conformed: DataFrame) -> DataFrame:
+    """Outcome per loadable filing from its conformed ``trade_groups`` rows.
 
+    'rejected' with any reason, else 'empty' without trades, else 'loaded'.
     Columns: accession_number, outcome, n_trades, reasons (distinct, sorted).
+    The rows are already clustered by accession, so this adds no exchange.
     """
     checks = row_checks()
-    per_filing = conformed_wide.groupBy("accession_number").agg(
-        F.count(F.lit(1)).cast("int").alias("n_trades"),
-        *[F.max(pred.cast("int")).alias(name) for name, pred in checks.items()],
-    )
-    malformed = F.coalesce(F.col("has_document") & ~F.col("well_formed"), F.lit(False))
-    joined = facts.select("accession_number", malformed.alias(MALFORMED_XML)).join(
-        per_filing, "accession_number", "left"
+    trade = F.col("is_trade")
+    per_filing = conformed.groupBy("accession_number").agg(
+        F.count_if(trade).cast("int").alias("n_trades"),
+        F.max(F.col("malformed").cast("int")).alias(MALFORMED_XML),
+        *[F.max((trade & pred).cast("int")).alias(name) for name, pred in checks.items()],
     )
     names = sorted([MALFORMED_XML, *checks])
-    reasons = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col(n) if n == MALFORMED_XML else (F.col(n) == 1), F.lit(n))
-                for n in names
-            ]
-        )
-    )
-    n_trades = F.coalesce(F.col("n_trades"), F.lit(0)).cast("int")
-    return joined.select(
+    reasons = F.array_compact(F.array(*[F.when(F.col(n) == 1, F.lit(n)) for n in names]))
+    return per_filing.select(
         "accession_number",
         F.when(F.size(reasons) > 0, F.lit("rejected"))
-        .when(n_trades == 0, F.lit("empty"))
+        .when(F.col("n_trades") == 0, F.lit("empty"))
         .otherwise(F.lit("loaded"))
         .alias("outcome"),
-        n_trades.alias("n_trades"),
+        "n_trades",
         reasons.alias("reasons"),
     )
 
 
-def filing_rejections(validated: DataFrame, conformed_wide: DataFrame) -> DataFrame:
-    """One row per rejected filing and reason, with how many trade rows fail it."""
+def validate_filings(facts: DataFrame, run_ts: datetime) -> DataFrame:
+    """Whole-filing outcome of every loadable filing (see ``validate_groups``)."""
+    return validate_groups(conform_groups(trade_groups(facts), run_ts))
+
+
+def filing_rejections(validated: DataFrame, conformed: DataFrame) -> DataFrame:
+    """One row per rejected filing and reason, with how many trade rows fail it.
+
+    ``conformed`` holds conformed trade rows (``is_trade`` rows when given
+    ``trade_groups`` output).
+    """
     checks = row_checks()
+    if "is_trade" in conformed.columns:
+        conformed = conformed.filter(F.col("is_trade"))
+    conformed_wide = conformed
     rejected = validated.filter(F.col("outcome") == "rejected").select(
         "accession_number", F.explode("reasons").alias("reason")
     )

@@ -4,10 +4,11 @@ One load batch, in order:
 
 1. Claim: unfinished backlog rows (not in the ledger of earlier batches).
    Rows a stopped run left ``in_progress`` count as pending again.
-2. Pair each claimed filing with its first usable payload and parse it.
-   The parse is checkpointed into the shared folder, so the several writes
-   below reuse it and a lost executor never forces a re-parse.
-3. Combine, conform and validate; checkpoint the conformed rows.
+2. Pair each claimed filing with its first usable payload, parse it, and
+   combine and conform its lines in the same pass (``trade_groups``).  The
+   conformed rows are checkpointed into the shared folder, so the several
+   writes below reuse them and a lost executor never forces a re-parse.
+3. Validate each filing from those rows (no further exchange).
 4. Write trades of 'loaded' filings, then attempts (outcome and reasons of
    every claimed filing) and the quarantine of rejected ones, and the ledger
    partition last ('loaded' and 'empty' filings).
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from insiderlake.operators import backlog as backlog_ops
 from insiderlake.operators.joins import MAX_BROADCAST_ROWS
-from insiderlake.operators.trades import TRADES_COLUMNS, conform_wide, filing_facts, loadable_filings
-from insiderlake.operators.validation import filing_rejections, validate_filings
+from insiderlake.operators.trades import TRADES_COLUMNS, conform_groups, filing_facts, loadable_filings, trade_groups
+from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore
 from insiderlake.session import materialize, new_store_dir, shared_root
@@ -94,12 +95,12 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     """Load the claimed backlog rows as batch ``batch_id``; False if already complete."""
     if store.is_complete(batch_id):
         return False
-    facts = materialize(filing_facts(loadable_filings(claim, parsed), envelope_tz))
-    staged = materialize(conform_wide(facts, run_ts))
-    validated = materialize(validate_filings(facts, staged))
+    facts = filing_facts(loadable_filings(claim, parsed), envelope_tz)
+    groups = materialize(conform_groups(trade_groups(facts), run_ts))
+    validated = materialize(validate_groups(groups))
 
     loaded = validated.filter(F.col("outcome") == LOADED).select("accession_number")
-    store.write("trades", batch_id, staged.join(loaded, "accession_number", "left_semi"))
+    store.write("trades", batch_id, groups.filter(F.col("is_trade")).join(loaded, "accession_number", "left_semi"))
 
     waiting = claim.join(validated.select("accession_number"), "accession_number", "left_anti").select(
         "accession_number",
@@ -109,7 +110,7 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     )
     attempts = validated.unionByName(waiting).withColumn("run_id", F.lit(run_id))
     store.write("attempts", batch_id, attempts)
-    store.write("quarantine", batch_id, filing_rejections(validated, staged))
+    store.write("quarantine", batch_id, filing_rejections(validated, groups))
     if stop_before_ledger:
         raise LoadInterrupted(f"stopped before the ledger write of batch {batch_id}")
     done = validated.filter(F.col("outcome").isin(LOADED, EMPTY)).select(

@@ -72,16 +72,14 @@ def conform_trades(spark: SparkSession, tables_dir: str, run_ts: datetime | None
 def validate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-filing outcome, trade count and sorted rejection reasons."""
     t = tables(spark, tables_dir)
-    facts = loadable_facts(t)
-    return validation.validate_filings(facts, trades.conform_wide(facts, as_of(None, t.filing_responses)))
+    return validation.validate_filings(loadable_facts(t), as_of(None, t.filing_responses))
 
 
 def filing_rejections(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Quarantine list of rejected filings by reason, written to the store's quarantine."""
     t = tables(spark, tables_dir)
-    facts = materialize(loadable_facts(t))
-    staged = trades.conform_wide(facts, as_of(None, t.filing_responses))
-    rejected = validation.filing_rejections(validation.validate_filings(facts, staged), staged)
+    groups = materialize(trades.conform_groups(trades.trade_groups(loadable_facts(t)), as_of(None, t.filing_responses)))
+    rejected = validation.filing_rejections(validation.validate_groups(groups), groups)
     shared_root(spark)
     store = TradeStore.over(t, store_root or new_store_dir(spark, "quarantine"))
     batch_id = store.next_batch_id()

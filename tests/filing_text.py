@@ -87,9 +87,8 @@ def run(spark, bodies, statuses=None):
     ledger = spark.createDataFrame([], ddl(PROCESSED_FILINGS))
     parsed = parsed_filings(responses)
     facts = trades.filing_facts(trades.loadable_filings(trades.unfinished_backlog(to_process, ledger), parsed))
-    wide = trades.conform_wide(facts, RUN)
     combined = trades.combine_trades(facts).collect()
-    checked = {r.accession_number: r for r in validation.validate_filings(facts, wide).collect()}
+    checked = {r.accession_number: r for r in validation.validate_filings(facts, RUN).collect()}
     return combined, checked, facts
 
 
