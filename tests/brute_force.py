@@ -7,6 +7,7 @@ touches Spark, so agreement with the Spark jobs is meaningful.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import xml.etree.ElementTree as ET
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -229,3 +230,52 @@ def feed_refs(feed: pd.DataFrame):
                 continue
             out.append((r.fetch_id, pos, cik, acc, when))
     return out
+
+
+def envelope(body: str):
+    if "<ACCEPTANCE-DATETIME>" not in body:
+        return None
+    return re.search(r"<ACCEPTANCE-DATETIME>\s*([0-9]*)", body).group(1)
+
+
+def filing_time(body: str, root, acceptance):
+    """(envelope, filing_datetime, time_valid) with envelope times read in UTC."""
+    env = envelope(body)
+    if env is not None:
+        if len(env) != 14:
+            return env, None, False
+        try:
+            return env, dt.datetime.strptime(env, "%Y%m%d%H%M%S"), True
+        except ValueError:
+            return env, None, False
+    fd = root.find("filingDate") if root is not None else None
+    if fd is not None:
+        text = fd.text or ""
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+            try:
+                return None, pd.Timestamp(text).to_pydatetime(), True
+            except ValueError:
+                pass
+        return None, None, False
+    return None, acceptance, True
+
+
+def outcome_of(root, well_formed, has_document, trades):
+    """Validation outcome and reasons from combined trades (unconformed)."""
+    reasons = set()
+    if has_document and not well_formed:
+        reasons.add("malformed_xml")
+    for t in trades:
+        if t["x"][:1] not in ("D", "A", ""):
+            reasons.add("x_code")
+        if t["ticker"] is not None and len(t["ticker"]) > 16:
+            reasons.add("ticker_length")
+        if abs(t["price"]) >= 10**12:
+            reasons.add("price_range")
+        if abs(t["value"]) >= 10**16:
+            reasons.add("value_range")
+        if not -(2**63) <= t["qty"] < 2**63:
+            reasons.add("qty_range")
+    if reasons:
+        return "rejected", sorted(reasons)
+    return ("loaded" if trades else "empty"), []

@@ -7,6 +7,7 @@ ways and the headers, roles and combined trades are compared exactly.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
@@ -70,3 +71,41 @@ def test_combined_trades(spark, sf001, expected):
 
 def test_cent_rounding_is_exact():
     assert bf.cents(Decimal("100501.000000"), Decimal(100001)) == Decimal("1.00")
+
+
+@pytest.fixture(scope="module")
+def loadable(sf001, landed):
+    tp = pd.read_parquet(os.path.join(sf001, "to_process.parquet")).drop_duplicates("accession_number")
+    done = set(pd.read_parquet(os.path.join(sf001, "processed_filings.parquet")).accession_number)
+    usable = bf.latest_ok(landed).set_index("accession_number")
+    tp = tp[~tp.accession_number.isin(done) & tp.accession_number.isin(usable.index)]
+    return {r.accession_number: (r.cik, r.acceptance_datetime, usable.loc[r.accession_number].body)
+            for r in tp.itertuples()}
+
+
+def test_filing_timestamps(spark, sf001, loadable, expected):
+    want = {}
+    for acc, (_, acceptance, body) in loadable.items():
+        _, well, root = expected[acc]
+        acc_naive = acceptance.tz_convert("UTC").tz_localize(None).to_pydatetime()
+        want[acc] = bf.filing_time(body, root if well else None, acc_naive)
+    got = {r.accession_number: (r.envelope, r.filing_datetime, r.time_valid)
+           for r in parsing.filing_timestamps(spark, sf001).collect()}
+    assert got == want
+
+
+def test_validation_outcomes(spark, sf001, loadable, expected):
+    times = {r.accession_number: r.time_valid for r in parsing.filing_timestamps(spark, sf001).collect()}
+    want = {}
+    for acc in loadable:
+        has_doc, well, root = expected[acc]
+        trades = []
+        if well and times[acc]:
+            ticker, name = bf.header(root)
+            if ticker is not None and name is not None:
+                trades = [dict(t, ticker=ticker) for t in bf.combine(bf.lines(root))]
+        want[acc] = bf.outcome_of(root, well, has_doc, trades) + (len(trades),)
+    got = {r.accession_number: (r.outcome, list(r.reasons), r.n_trades)
+           for r in parsing.validate_filings(spark, sf001).collect()}
+    assert got == want
+    assert Counter(o for o, _, _ in want.values())["rejected"] > 0
