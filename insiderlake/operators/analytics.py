@@ -110,10 +110,18 @@ def orphan_trades(trades: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def unresolved_tickers(trades: DataFrame, ticker_lookup: DataFrame) -> DataFrame:
-    """Verbatim tickers whose upper case matches no directory ticker."""
-    keys = ticker_lookup.select(F.col("ticker_key").alias("_key"))
-    keyed = trades.select("ticker", "accession_number", F.upper("ticker").alias("_key"))
-    missing = keyed.join(keys, "_key", "left_anti")
-    return missing.groupBy("ticker").agg(
+    """Verbatim tickers whose upper case matches no directory ticker.
+
+    Trades are first reduced to one row per ticker (partial aggregation, so
+    a ticker holding a large share of all trades is combined map-side); only
+    those rows meet the lookup.
+    """
+    per_ticker = trades.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_trades"), F.count_distinct("accession_number").alias("n_filings")
     )
+    keys = ticker_lookup.select(F.col("ticker_key").alias("_key"))
+    return (
+        per_ticker.withColumn("_key", F.upper("ticker"))
+        .join(keys, "_key", "left_anti")
+        .select("ticker", "n_trades", "n_filings")
+    )
