@@ -32,7 +32,7 @@ from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore
 from insiderlake.session import materialize, new_store_dir, shared_root
-from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_by_accession
+from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_over_cores
 from insiderlake.sources.responses import first_per_accession, usable_payloads
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
@@ -80,7 +80,7 @@ def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     small = keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     if small:
         usable = usable.join(F.broadcast(keys), "accession_number", "left_semi")
-    parsed = first_per_accession(parse_fetches(spread_by_accession(usable)), PARSED_COLUMNS)
+    parsed = first_per_accession(parse_fetches(spread_over_cores(usable)), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     parsed = parsed.select(
         "accession_number", "cik", "fetch_id", "fetched_at", "envelope", "has_document",

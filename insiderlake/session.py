@@ -37,22 +37,25 @@ def build_session(master: str = "local[*]", app_name: str = "insiderlake", shuff
     return spark
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir``.  Only a local session without that
-    setting gets a fresh private folder (as in tests); a cluster session must
-    name a shared folder, since executor-local paths do not survive the loss
-    of an executor.
+    setting gets a private folder of its own (as in tests), created once per
+    context; a cluster session must name a shared folder, since
+    executor-local paths do not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-        root = tempfile.mkdtemp(prefix="insiderlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="insiderlake-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -20,17 +20,19 @@ from insiderlake.sources.responses import first_per_accession, usable_payloads
 PARSED_COLUMNS = ["envelope", "has_document", "doc"]
 
 
-def spread_by_accession(df: DataFrame) -> DataFrame:
-    """Hash-partition on accession when the scan yields fewer splits than cores.
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
 
     A large landed table already has far more splits than cores, and then
     nothing moves before the parse.  A small one (a single file with a few
-    row groups) would parse on a few cores only; spreading it by accession
-    uses every core, and the later per-accession step reuses the partitioning.
+    row groups) would parse on a few cores only, so its rows are dealt out
+    round-robin; that keeps even a hot accession or a fetch stored many
+    times from landing in one task.  The per-accession step after the parse
+    combines map-side before its own exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "accession_number")
+        return df.repartition(cores)
     return df
 
 
@@ -62,7 +64,7 @@ def parsed_filings(filing_responses: DataFrame) -> DataFrame:
     fetched_at, envelope, has_document, doc, well_formed.  ``well_formed`` is
     null without a document; ``doc`` is null unless well formed.
     """
-    usable = spread_by_accession(usable_payloads(filing_responses))
+    usable = spread_over_cores(usable_payloads(filing_responses))
     parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return parsed.select(
