@@ -59,14 +59,26 @@ def top_trades_by_value(trades: DataFrame, k: int = 100) -> DataFrame:
 
 
 def processing_latency(trades: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Monthly count, mean and max seconds from acceptance to ledger entry."""
+    """Monthly count, mean and max seconds from acceptance to ledger entry.
+
+    Latencies are summed as exact integer microseconds; the mean is that sum
+    over the count, divided once into seconds, so it does not depend on the
+    order in which partitions are added.  The maximum is truncated to whole
+    seconds.
+    """
     acceptance = trades.groupBy("accession_number").agg(F.min("acceptance_datetime").alias("acceptance"))
     joined = ledger.join(acceptance, "accession_number")
-    seconds = (F.unix_micros("processed_at") - F.unix_micros("acceptance")) / F.lit(1_000_000)
-    return joined.groupBy(utc_month(F.col("acceptance")).alias("month")).agg(
+    micros = F.unix_micros("processed_at") - F.unix_micros("acceptance")
+    per_month = joined.groupBy(utc_month(F.col("acceptance")).alias("month")).agg(
         F.count(F.lit(1)).alias("filings"),
-        F.avg(seconds).cast("double").alias("mean_seconds"),
-        F.max(seconds).cast("bigint").alias("max_seconds"),
+        F.sum(micros.cast("decimal(38,0)")).alias("total_micros"),
+        F.max(micros).alias("max_micros"),
+    )
+    return per_month.select(
+        "month",
+        "filings",
+        (F.col("total_micros").cast("double") / F.col("filings") / F.lit(1_000_000.0)).alias("mean_seconds"),
+        F.floor(F.col("max_micros") / F.lit(1_000_000)).cast("bigint").alias("max_seconds"),
     )
 
 

@@ -66,7 +66,7 @@ def norm(v):
     if isinstance(v, Decimal):
         return v.normalize()
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
