@@ -31,7 +31,7 @@ from insiderlake.operators.trades import TRADES_COLUMNS, conform_groups, filing_
 from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore
-from insiderlake.session import materialize, new_store_dir, shared_root
+from insiderlake.session import keep, materialize, new_store_dir, shared_root
 from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_over_cores
 from insiderlake.sources.responses import first_per_accession, usable_payloads
 
@@ -76,11 +76,13 @@ def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     map-side and the compact parses are joined to the keys by a shuffle.
     """
     keys = keys.select("accession_number").distinct()
-    usable = usable_payloads(filing_responses)
+    # Decide on spreading from the bare scan: asking a plan with exchanges
+    # for its partitions would run those exchanges under adaptive execution.
+    usable = spread_over_cores(usable_payloads(filing_responses))
     small = keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     if small:
         usable = usable.join(F.broadcast(keys), "accession_number", "left_semi")
-    parsed = first_per_accession(parse_fetches(spread_over_cores(usable)), PARSED_COLUMNS)
+    parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     parsed = parsed.select(
         "accession_number", "cik", "fetch_id", "fetched_at", "envelope", "has_document",
@@ -97,7 +99,7 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
         return False
     facts = filing_facts(loadable_filings(claim, parsed), envelope_tz)
     groups = materialize(conform_groups(trade_groups(facts), run_ts))
-    validated = materialize(validate_groups(groups))
+    validated = keep(validate_groups(groups))
 
     loaded = validated.filter(F.col("outcome") == LOADED).select("accession_number")
     store.write("trades", batch_id, groups.filter(F.col("is_trade")).join(loaded, "accession_number", "left_semi"))
@@ -117,6 +119,7 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
         "accession_number", F.lit(run_ts).cast("timestamp").alias("processed_at")
     )
     store.write("ledger", batch_id, done)
+    validated.unpersist()
     return True
 
 
@@ -130,13 +133,17 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     run_ts = as_of(run_ts, t.filing_responses)
     batch_id = batch_id if batch_id is not None else store.next_batch_id()
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
-    unfinished = backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=batch_id))
+    # The claim feeds the key count, the payload filter, the pairing and the
+    # no-payload attempts; computing its anti-join once keeps the ledger
+    # scan and exchange to one.
+    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=batch_id)))
     parsed = parsed_for_keys(t.filing_responses, unfinished)
-    if load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz):
-        result.batches.append(batch_id)
-    else:
-        result.skipped.append(batch_id)
+    try:
+        if not load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz):
+            result.skipped.append(batch_id)
         result.batches.append(batch_id)
+    finally:
+        unfinished.unpersist()
     return result
 
 
@@ -158,7 +165,7 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     run_ts = as_of(run_ts, t.filing_responses)
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
-    unfinished = backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start))
+    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start)))
     parsed = materialize(parsed_for_keys(t.filing_responses, unfinished))
     round_no = 0
     while True:

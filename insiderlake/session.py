@@ -81,3 +81,12 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a cheap-to-rebuild intermediate used by several actions.
+
+    Unlike ``materialize`` the lineage stays: a lost block is recomputed from
+    its short plan.  Callers ``unpersist`` it when done.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -31,6 +31,8 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     combines map-side before its own exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
+    # Call this on a plain scan: under adaptive execution, asking a plan that
+    # holds exchanges for its partitions runs those exchanges.
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

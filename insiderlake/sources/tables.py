@@ -71,19 +71,27 @@ def typed(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed or state table with its declared schema."""
-    return typed(spark.read.parquet(table_path(tables_dir, name)), SCHEMAS[name])
+    """Read one landed or state table with its declared schema.
+
+    The schema is given to the reader, so no file footer is opened to infer
+    it; the cast keeps the declared types should a file store a narrower one.
+    """
+    columns = SCHEMAS[name]
+    return typed(spark.read.schema(ddl(columns)).parquet(table_path(tables_dir, name)), columns)
 
 
 class Tables:
-    """Lazy readers for every table in one folder."""
+    """Lazy readers for every table in one folder (each read set up once)."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.tables_dir, name)
+        return self._frames[name]
 
     @property
     def directory_responses(self) -> DataFrame:
