@@ -21,20 +21,21 @@ PARSED_COLUMNS = ["envelope", "has_document", "doc"]
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
+    """Hash-partition on accession when the scan yields fewer splits than cores.
 
     A large landed table already has far more splits than cores, and then
     nothing moves before the parse.  A small one (a single file with a few
-    row groups) would parse on a few cores only, so its rows are dealt out
-    round-robin; that keeps even a hot accession or a fetch stored many
-    times from landing in one task.  The per-accession step after the parse
-    combines map-side before its own exchange.
+    row groups) would parse on a few cores only; spreading it by accession
+    uses every core, and the per-accession step after the parse reuses the
+    partitioning instead of adding an exchange.  The path is only taken for
+    inputs smaller than cores x ``spark.sql.files.maxPartitionBytes``, which
+    also bounds what a hot accession can put into one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     # Call this on a plain scan: under adaptive execution, asking a plan that
     # holds exchanges for its partitions runs those exchanges.
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "accession_number")
     return df
 
 
