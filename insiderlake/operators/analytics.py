@@ -137,3 +137,35 @@ def unresolved_tickers(trades: DataFrame, ticker_lookup: DataFrame) -> DataFrame
         .join(keys, "_key", "left_anti")
         .select("ticker", "n_trades", "n_filings")
     )
+
+
+def issuer_monthly_activity(trades: DataFrame, ticker_lookup: DataFrame) -> DataFrame:
+    """Monthly trading per issuer CIK, resolving each trade's ticker through the directory.
+
+    Trades are first aggregated per (verbatim ticker, month), which combines a
+    heavily traded ticker map-side; only those rows meet the lookup (ticker
+    upper-cased, not trimmed), and are then summed per (cik, month).  A
+    filing names one ticker, so filing counts add up across tickers of one
+    issuer.  Tickers the directory does not know stay together under a null
+    cik.
+    """
+    from insiderlake.operators.companies import resolve_tickers
+
+    dated = trades.filter(F.col("trade_date").isNotNull())
+    per_ticker = dated.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
+        F.count_distinct("accession_number").alias("n_filings"),
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("qty").alias("net_qty"),
+        F.sum("value").alias("net_value"),
+        F.sum(F.when(F.col("trade_type") == "P", F.col("value"))).alias("buy_value"),
+        F.sum(F.when(F.col("trade_type") == "S", F.col("value"))).alias("sell_value"),
+    )
+    resolved = resolve_tickers(per_ticker, "ticker", ticker_lookup)
+    return resolved.groupBy("cik", "month").agg(
+        F.sum("n_filings").cast("bigint").alias("n_filings"),
+        F.sum("n_trades").cast("bigint").alias("n_trades"),
+        F.sum("net_qty").cast("bigint").alias("net_qty"),
+        F.sum("net_value").cast("decimal(28,2)").alias("net_value"),
+        F.coalesce(F.sum("buy_value"), F.lit(0)).cast("decimal(28,2)").alias("buy_value"),
+        F.coalesce(F.sum("sell_value"), F.lit(0)).cast("decimal(28,2)").alias("sell_value"),
+    )

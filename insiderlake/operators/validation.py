@@ -32,12 +32,14 @@ def row_checks() -> dict[str, Column]:
     }
 
 
-def validate_groups(conformed: DataFrame) -> DataFrame:
+def validate_groups(conformed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Outcome per loadable filing from its conformed ``trade_groups`` rows.
 
     'rejected' with any reason, else 'empty' without trades, else 'loaded'.
-    Columns: accession_number, outcome, n_trades, reasons (distinct, sorted).
-    The rows are already clustered by accession, so this adds no exchange.
+    Columns: accession_number, outcome, n_trades, reasons (distinct, sorted),
+    then the ``carry`` columns (constant per filing, such as its acceptance
+    time).  The rows are already clustered by accession, so this adds no
+    exchange.
     """
     checks = row_checks()
     trade = F.col("is_trade")
@@ -45,6 +47,7 @@ def validate_groups(conformed: DataFrame) -> DataFrame:
         F.count_if(trade).cast("int").alias("n_trades"),
         F.max(F.col("malformed").cast("int")).alias(MALFORMED_XML),
         *[F.max((trade & pred).cast("int")).alias(name) for name, pred in checks.items()],
+        *[F.min(c).alias(c) for c in carry],
     )
     names = sorted([MALFORMED_XML, *checks])
     reasons = F.array_compact(F.array(*[F.when(F.col(n) == 1, F.lit(n)) for n in names]))
@@ -56,6 +59,7 @@ def validate_groups(conformed: DataFrame) -> DataFrame:
         .alias("outcome"),
         "n_trades",
         reasons.alias("reasons"),
+        *carry,
     )
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insiderlake.functions.columns import utc_month
 from insiderlake.operators import documents, lines, trades, validation
 from insiderlake.plans.common import as_of, loadable_facts, tables
 from insiderlake.plans.store import TradeStore
@@ -85,3 +86,19 @@ def filing_rejections(spark: SparkSession, tables_dir: str, store_root: str | No
     batch_id = store.next_batch_id()
     store.write("quarantine", batch_id, rejected)
     return store.read("quarantine").filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected loadable filings per UTC acceptance month and reason.
+
+    A filing with several reasons counts once under each of them.
+    """
+    t = tables(spark, tables_dir)
+    groups = trades.conform_groups(trades.trade_groups(loadable_facts(t)), as_of(None, t.filing_responses))
+    checked = validation.validate_groups(groups, carry=("acceptance_datetime",))
+    return (
+        checked.filter(F.col("outcome") == "rejected")
+        .select(utc_month(F.col("acceptance_datetime")).alias("month"), F.explode("reasons").alias("reason"))
+        .groupBy("month", "reason")
+        .agg(F.count(F.lit(1)).alias("filings"))
+    )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlake.operators import analytics, interchange
-from insiderlake.plans.common import tables
+from insiderlake.operators import analytics, companies, interchange
+from insiderlake.plans.common import directory, tables
 from insiderlake.sources.responses import usable_payloads
 
 
@@ -67,3 +67,10 @@ def trades_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_to_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades read back from their JSON arrays (a round trip of the trades table)."""
     return interchange.json_to_trades(trades_to_json(spark, tables_dir))
+
+
+def issuer_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly filings, trades and net flow per issuer CIK of the loaded trades."""
+    t = tables(spark, tables_dir)
+    committed = analytics.committed_trades(t.sec_filing_transactions, t.processed_filings)
+    return analytics.issuer_monthly_activity(committed, companies.ticker_to_cik(directory(t)))
