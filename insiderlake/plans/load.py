@@ -66,6 +66,12 @@ class LoadResult:
     def attempts(self) -> DataFrame:
         return self.store.read("attempts").filter(F.col("batch_id").isin(self.batches))
 
+    def outcome_counts(self) -> DataFrame:
+        """Filings and trades per outcome of this run's attempts (the run report)."""
+        return self.attempts().groupBy("outcome").agg(
+            F.count(F.lit(1)).alias("filings"), F.sum("n_trades").cast("bigint").alias("trades")
+        )
+
 
 def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     """Parsed first usable payload of every accession in ``keys``.

@@ -103,3 +103,11 @@ def test_matches_reference_sql(spark, folder, name):
 
 def test_every_sql_file_is_checked():
     assert set(reference_sql()) == set(QUERIES)
+
+
+def test_history_overflow_at_largest_scale(spark):
+    # Only the largest scale holds histories that name older files.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    want_cols, want = duck_rows(folder, reference_sql()["history_overflow"])
+    got_cols, got = spark_rows(QUERIES["history_overflow"](spark, folder))
+    assert got_cols == want_cols and Counter(got) == Counter(want) and len(got) > 0
