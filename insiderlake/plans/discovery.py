@@ -38,7 +38,7 @@ class DiscoveryResult:
         )
 
     def stats(self) -> DataFrame:
-        return self.store.read("stats").filter(F.col("batch_id") == self.batch_id).drop("batch_id")
+        return self.store.read("stats").filter(F.col("batch_id") == self.batch_id).drop("batch_id", "attempt")
 
 
 def history_references(t: Tables, ciks: DataFrame | None = None) -> DataFrame:

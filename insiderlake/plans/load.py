@@ -30,7 +30,7 @@ from insiderlake.operators.joins import MAX_BROADCAST_ROWS
 from insiderlake.operators.trades import TRADES_COLUMNS, conform_groups, filing_facts, loadable_filings, trade_groups
 from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
-from insiderlake.plans.store import TradeStore
+from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import keep, materialize, new_store_dir, shared_root
 from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_over_cores
 from insiderlake.sources.responses import first_per_accession, usable_payloads
@@ -50,13 +50,14 @@ class LoadResult:
     run_ts: datetime
     batches: list[int] = field(default_factory=list)
     skipped: list[int] = field(default_factory=list)
+    tries: list[str] = field(default_factory=list)
 
     def trades(self) -> DataFrame:
-        """Trade rows this run committed (trades of its batches with ledger rows)."""
+        """Trade rows of this run's batches that the ledger committed."""
         ledger = self.store.read("ledger").filter(F.col("batch_id").isin(self.batches))
         trades = self.store.read("trades").filter(F.col("batch_id").isin(self.batches))
-        keys = ledger.select("accession_number", "batch_id")
-        return trades.join(keys, ["accession_number", "batch_id"], "left_semi").select(*TRADES_COLUMNS)
+        keys = ledger.select("accession_number", "batch_id", "attempt")
+        return trades.join(keys, ["accession_number", "batch_id", "attempt"], "left_semi").select(*TRADES_COLUMNS)
 
     def ledger_rows(self) -> DataFrame:
         return self.store.read("ledger").filter(F.col("batch_id").isin(self.batches)).select(
@@ -64,7 +65,8 @@ class LoadResult:
         )
 
     def attempts(self) -> DataFrame:
-        return self.store.read("attempts").filter(F.col("batch_id").isin(self.batches))
+        """Outcome rows this run wrote (its own tries only)."""
+        return self.store.read("attempts").filter(F.col("attempt").isin(self.tries))
 
     def outcome_counts(self) -> DataFrame:
         """Filings and trades per outcome of this run's attempts (the run report)."""
@@ -99,16 +101,22 @@ def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataFrame, run_ts: datetime,
-               run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False) -> bool:
-    """Load the claimed backlog rows as batch ``batch_id``; False if already complete."""
+               run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False) -> str | None:
+    """Load the claimed backlog rows as batch ``batch_id``.
+
+    Returns the attempt id of this try, or None when the batch is already
+    complete.  All four writes of the try share that attempt id.
+    """
     if store.is_complete(batch_id):
-        return False
+        return None
+    attempt = new_attempt()
     facts = filing_facts(loadable_filings(claim, parsed), envelope_tz)
     groups = materialize(conform_groups(trade_groups(facts), run_ts))
     validated = keep(validate_groups(groups))
 
     loaded = validated.filter(F.col("outcome") == LOADED).select("accession_number")
-    store.write("trades", batch_id, groups.filter(F.col("is_trade")).join(loaded, "accession_number", "left_semi"))
+    store.write("trades", batch_id, groups.filter(F.col("is_trade")).join(loaded, "accession_number", "left_semi"),
+                attempt)
 
     waiting = claim.join(validated.select("accession_number"), "accession_number", "left_anti").select(
         "accession_number",
@@ -117,16 +125,16 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
         F.array().cast("array<string>").alias("reasons"),
     )
     attempts = validated.unionByName(waiting).withColumn("run_id", F.lit(run_id))
-    store.write("attempts", batch_id, attempts)
-    store.write("quarantine", batch_id, filing_rejections(validated, groups))
+    store.write("attempts", batch_id, attempts, attempt)
+    store.write("quarantine", batch_id, filing_rejections(validated, groups), attempt)
     if stop_before_ledger:
         raise LoadInterrupted(f"stopped before the ledger write of batch {batch_id}")
     done = validated.filter(F.col("outcome").isin(LOADED, EMPTY)).select(
         "accession_number", F.lit(run_ts).cast("timestamp").alias("processed_at")
     )
-    store.write("ledger", batch_id, done)
+    store.write("ledger", batch_id, done, attempt)
     validated.unpersist()
-    return True
+    return attempt
 
 
 def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, store_root: str | None = None,
@@ -145,8 +153,11 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=batch_id)))
     parsed = parsed_for_keys(t.filing_responses, unfinished)
     try:
-        if not load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz):
+        attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz)
+        if attempt is None:
             result.skipped.append(batch_id)
+        else:
+            result.tries.append(attempt)
         result.batches.append(batch_id)
     finally:
         unfinished.unpersist()
@@ -184,7 +195,10 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
             break
         round_no += 1
         stop = stop_before_ledger_of_round == round_no
-        load_batch(store, batch_id, claim, parsed, run_ts, result.run_id, envelope_tz, stop_before_ledger=stop)
+        attempt = load_batch(store, batch_id, claim, parsed, run_ts, result.run_id, envelope_tz,
+                             stop_before_ledger=stop)
+        if attempt is not None:
+            result.tries.append(attempt)
         result.batches.append(batch_id)
     return result
 

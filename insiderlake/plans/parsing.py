@@ -85,7 +85,7 @@ def filing_rejections(spark: SparkSession, tables_dir: str, store_root: str | No
     store = TradeStore.over(t, store_root or new_store_dir(spark, "quarantine"))
     batch_id = store.next_batch_id()
     store.write("quarantine", batch_id, rejected)
-    return store.read("quarantine").filter(F.col("batch_id") == batch_id).drop("batch_id")
+    return store.read("quarantine").filter(F.col("batch_id") == batch_id).drop("batch_id", "attempt")
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,27 +2,31 @@
 
 Layout under one root folder (a path in the cluster's shared storage)::
 
-    trades/batch_id=N/       trade rows written by load batch N
-    attempts/batch_id=N/     outcome and reasons of every filing batch N tried
-    quarantine/batch_id=N/   rejected filings with one row per reason
-    ledger/batch_id=N/       filings batch N finished (written last)
-    backlog/batch_id=N/      backlog rows discovery batch N added
-    stats/batch_id=N/        per-company discovery counts
+    trades/batch_id=N/attempt=A/       trade rows written by load batch N
+    attempts/batch_id=N/attempt=A/     outcome and reasons of every filing tried
+    quarantine/batch_id=N/attempt=A/   rejected filings with one row per reason
+    ledger/batch_id=N/attempt=A/       filings batch N finished (written last)
+    backlog/batch_id=N/attempt=A/      backlog rows discovery batch N added
+    stats/batch_id=N/attempt=A/        per-company discovery counts
 
 The starting state is the landed ``to_process``, ``processed_filings`` and
 ``sec_filing_transactions`` tables, read in place and never copied.
 
-Idempotence without transactions: a batch writes its trades, then attempts
-and quarantine, then its ledger partition last.  Readers take trades only
-where the ledger has the same (accession_number, batch_id), so a batch
-stopped before its ledger write is invisible and is overwritten when rerun.
-A batch whose ledger partition exists is complete and is skipped on replay.
-One writer at a time is assumed, with increasing batch ids.
+Idempotence without transactions or deletes: every try of a batch writes
+into its own ``attempt`` folder, trades first and the ledger last, and a
+folder counts only once its write finished (``_SUCCESS``).  Readers take
+trades only where the ledger has the same (accession_number, batch_id,
+attempt), so a try stopped before its ledger write stays invisible; the
+rerun writes a new attempt beside it and nothing is ever overwritten or
+removed.  A batch whose ledger has a finished attempt is complete and is
+skipped on replay.  One writer at a time is assumed, with increasing batch
+ids.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +56,31 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _list_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of partitions that finished writing (have a _SUCCESS marker)."""
+def _finished_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(batch_id, attempt) of every attempt folder whose write finished (_SUCCESS)."""
     if not _fs_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        for attempt in fs.listStatus(batch.getPath()):
+            sub = attempt.getPath().getName()
+            if attempt.isDirectory() and sub.startswith("attempt="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                    out.append((int(name.split("=", 1)[1]), sub.split("=", 1)[1]))
     return sorted(out)
 
 
+def new_attempt() -> str:
+    """A fresh attempt id for one try of a batch."""
+    return uuid.uuid4().hex
+
+
 class TradeStore:
     """Batch-partitioned tables on top of the landed state tables.
 
@@ -90,26 +102,37 @@ class TradeStore:
         """A store starting from the state tables of a landed folder."""
         return cls(t.spark, root, t.to_process, t.processed_filings, t.sec_filing_transactions)
 
-    def path(self, table: str, batch_id: int | None = None) -> str:
+    def path(self, table: str, batch_id: int | None = None, attempt: str | None = None) -> str:
         p = os.path.join(self.root, table)
-        return p if batch_id is None else os.path.join(p, f"batch_id={batch_id}")
+        if batch_id is not None:
+            p = os.path.join(p, f"batch_id={batch_id}")
+        return p if attempt is None else os.path.join(p, f"attempt={attempt}")
 
     def read(self, table: str) -> DataFrame:
-        """All partitions of a store table, with a ``batch_id`` column."""
-        schema = StructType.fromDDL(SCHEMAS[table] + ", batch_id bigint")
-        complete = self.complete_batches(table)
-        if not complete:
+        """Finished attempts of a store table, with ``batch_id`` and ``attempt`` columns."""
+        schema = StructType.fromDDL(SCHEMAS[table] + ", batch_id bigint, attempt string")
+        finished = _finished_attempts(self.spark, self.path(table))
+        if not finished:
             return self.spark.createDataFrame([], schema)
-        # Partition pruning keeps a partition whose write never finished out.
-        return self.spark.read.schema(schema).parquet(self.path(table)).filter(F.col("batch_id").isin(complete))
-
-    def write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        """Overwrite one batch partition of a store table."""
+        keys = [f"{b}/{a}" for b, a in finished]
+        # A partition filter: folders whose write never finished are not read.
+        return self.spark.read.schema(schema).parquet(self.path(table)).filter(
+            F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys)
+        )
+
+    def write(self, table: str, batch_id: int, df: DataFrame, attempt: str | None = None) -> str:
+        """Write one attempt folder of a batch; returns the attempt id.
+
+        The folder is new, so the write never replaces or removes anything.
+        """
+        attempt = attempt or new_attempt()
         cols = StructType.fromDDL(SCHEMAS[table]).fieldNames()
-        df.select(*cols).write.mode("overwrite").parquet(self.path(table, batch_id))
+        df.select(*cols).write.mode("errorifexists").parquet(self.path(table, batch_id, attempt))
+        return attempt
 
     def complete_batches(self, table: str) -> list[int]:
-        return _list_batches(self.spark, self.path(table))
+        """Batch ids with at least one finished attempt."""
+        return sorted({b for b, _ in _finished_attempts(self.spark, self.path(table))})
 
     def is_complete(self, batch_id: int) -> bool:
         """A load batch is complete once its ledger partition is written."""
@@ -134,9 +157,9 @@ class TradeStore:
         return self.base_backlog.unionByName(self.read("backlog").select(*TO_PROCESS))
 
     def committed_trades(self) -> DataFrame:
-        """Trades written by batches whose ledger rows exist for the same accession."""
-        ledger = self.read("ledger").select("accession_number", "batch_id")
-        trades = self.read("trades").join(ledger, ["accession_number", "batch_id"], "left_semi")
+        """Trades whose (accession, batch, attempt) also has a ledger row."""
+        ledger = self.read("ledger").select("accession_number", "batch_id", "attempt")
+        trades = self.read("trades").join(ledger, ["accession_number", "batch_id", "attempt"], "left_semi")
         return trades.select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())
 
     def all_trades(self) -> DataFrame:
