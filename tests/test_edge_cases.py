@@ -15,6 +15,7 @@ import pytest
 from filing_text import ACCEPTED, RUN, filing, one, owner, run, txn
 from insiderlake.operators import documents, trades
 
+
 def test_sample_filing_merges_both_tables(spark):
     body = filing(
         lines=[txn(shares="100", price="10.00", price_footnote=True)],
