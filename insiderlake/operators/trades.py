@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import exact_cents_ratio, round_cents
-from insiderlake.operators.backlog import unfinished_backlog as unfinished_backlog
 from insiderlake.operators.documents import role_columns, timestamp_columns
 from insiderlake.operators.lines import raw_lines, typed_lines
 

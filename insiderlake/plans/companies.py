@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from insiderlake.operators import analytics, companies
 from insiderlake.operators.documents import with_header
-from insiderlake.operators.trades import unfinished_backlog, loadable_filings
+from insiderlake.operators.backlog import unfinished_backlog
+from insiderlake.operators.trades import loadable_filings
 from insiderlake.plans.common import directory, tables
 from insiderlake.sources.filings import parsed_filings
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from insiderlake.operators import trades, validation
+from insiderlake.operators.backlog import unfinished_backlog
 from insiderlake.sources.filings import parsed_filings
 from insiderlake.sources.tables import FILING_RESPONSES, PROCESSED_FILINGS, TO_PROCESS, ddl
 
@@ -86,7 +87,7 @@ def run(spark, bodies, statuses=None):
     to_process = spark.createDataFrame(backlog, ddl(TO_PROCESS))
     ledger = spark.createDataFrame([], ddl(PROCESSED_FILINGS))
     parsed = parsed_filings(responses)
-    facts = trades.filing_facts(trades.loadable_filings(trades.unfinished_backlog(to_process, ledger), parsed))
+    facts = trades.filing_facts(trades.loadable_filings(unfinished_backlog(to_process, ledger), parsed))
     combined = trades.combine_trades(facts).collect()
     checked = {r.accession_number: r for r in validation.validate_filings(facts, RUN).collect()}
     return combined, checked, facts
