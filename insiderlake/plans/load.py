@@ -184,22 +184,30 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     start = store.next_batch_id()
     unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start)))
     parsed = materialize(parsed_for_keys(t.filing_responses, unfinished))
+    # Every filing that leaves the backlog during this run was attempted by
+    # it, so the pending set of a round is the starting backlog minus this
+    # run's attempts; the growing ledger is not scanned again per round.
+    start_pending = unfinished.select(
+        "cik", "accession_number", F.lit(backlog_ops.PENDING).alias("status"), "acceptance_datetime", "created_at"
+    )
     round_no = 0
-    while True:
-        batch_id = store.next_batch_id()
-        tried = store.read("attempts").filter(F.col("run_id") == result.run_id).select("accession_number")
-        pending = backlog_ops.backlog_status(store.backlog(), store.ledger(before_batch=batch_id))
-        pending = pending.join(tried, "accession_number", "left_anti")
-        claim = materialize(backlog_ops.backlog_next_batch(pending, n).drop("rank"))
-        if claim.isEmpty():
-            break
-        round_no += 1
-        stop = stop_before_ledger_of_round == round_no
-        attempt = load_batch(store, batch_id, claim, parsed, run_ts, result.run_id, envelope_tz,
-                             stop_before_ledger=stop)
-        if attempt is not None:
-            result.tries.append(attempt)
-        result.batches.append(batch_id)
+    try:
+        while True:
+            batch_id = store.next_batch_id()
+            tried = store.read("attempts").filter(F.col("run_id") == result.run_id).select("accession_number")
+            pending = start_pending.join(tried, "accession_number", "left_anti")
+            claim = materialize(backlog_ops.backlog_next_batch(pending, n).drop("rank"))
+            if claim.isEmpty():
+                break
+            round_no += 1
+            stop = stop_before_ledger_of_round == round_no
+            attempt = load_batch(store, batch_id, claim, parsed, run_ts, result.run_id, envelope_tz,
+                                 stop_before_ledger=stop)
+            if attempt is not None:
+                result.tries.append(attempt)
+            result.batches.append(batch_id)
+    finally:
+        unfinished.unpersist()
     return result
 
 
