@@ -53,3 +53,12 @@ def test_combining_reuses_the_accession_exchange(spark, sf0001):
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
     assert any(k.startswith("accession_number#") for k in keys)
     assert not any("trade_type#" in k or "trade_date#" in k for k in keys)
+
+
+def test_directory_lookups_are_broadcast_after_a_count(spark, sf0001):
+    # The directory lookup is counted against a row bound and then broadcast,
+    # so the trades side is never shuffled for the ticker join.
+    text = plan_text(companies.trades_issuer_cik(spark, sf0001))
+    assert "BroadcastHashJoin" in text
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert not any(k.startswith("_ticker_key#") for k in keys)
