@@ -32,8 +32,8 @@ from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import keep, materialize, new_store_dir, shared_root
-from insiderlake.sources.filings import PARSED_COLUMNS, parse_fetches, spread_over_cores
-from insiderlake.sources.responses import first_per_accession, usable_payloads
+from insiderlake.sources.filings import first_parses, spread_over_cores
+from insiderlake.sources.responses import usable_payloads
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
 NO_PAYLOAD, ALREADY_DONE = "no_payload", "already_done"
@@ -90,13 +90,7 @@ def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
     small = keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     if small:
         usable = usable.join(F.broadcast(keys), "accession_number", "left_semi")
-    parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
-    ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
-    parsed = parsed.select(
-        "accession_number", "cik", "fetch_id", "fetched_at", "envelope", "has_document",
-        F.when(F.col("has_document"), ok).alias("well_formed"),
-        F.when(F.col("has_document") & ok, F.col("doc")).alias("doc"),
-    )
+    parsed = first_parses(usable)
     return parsed if small else parsed.join(keys, "accession_number", "left_semi")
 
 

@@ -60,14 +60,13 @@ def parse_fetches(usable: DataFrame) -> DataFrame:
     )
 
 
-def parsed_filings(filing_responses: DataFrame) -> DataFrame:
-    """One parsed row per accession that has a usable payload.
+def first_parses(usable: DataFrame) -> DataFrame:
+    """Parse usable fetches and keep the first per accession, with well-formedness.
 
     Columns: accession_number, cik (of the chosen fetch), fetch_id,
-    fetched_at, envelope, has_document, doc, well_formed.  ``well_formed`` is
-    null without a document; ``doc`` is null unless well formed.
+    fetched_at, envelope, has_document, well_formed, doc.  ``well_formed``
+    is null without a document; ``doc`` is null unless well formed.
     """
-    usable = spread_over_cores(usable_payloads(filing_responses))
     parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return parsed.select(
@@ -80,3 +79,8 @@ def parsed_filings(filing_responses: DataFrame) -> DataFrame:
         F.when(F.col("has_document"), ok).alias("well_formed"),
         F.when(F.col("has_document") & ok, F.col("doc")).alias("doc"),
     )
+
+
+def parsed_filings(filing_responses: DataFrame) -> DataFrame:
+    """One parsed row per accession that has a usable payload (see ``first_parses``)."""
+    return first_parses(spread_over_cores(usable_payloads(filing_responses)))
