@@ -18,7 +18,7 @@ import duckdb
 import pytest
 
 from insiderlake.plans import backlog, companies, discovery, landing, reports
-from insiderlake.sql import reference_sql
+from insiderlake.plans.reference import reference_sql
 
 # Jobs whose run time defaults to the newest landed fetch.
 QUERIES = {
