@@ -49,23 +49,26 @@ class PieceCounter:
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores))
+        # Scores of pieces, and None for what pieces only end in: where a run of
+        # characters is in neither group, no longer one is a piece.
+        self.endings = {piece[i:]: None for piece in scores for i in range(1, len(piece))} | scores
         self.missing = min(scores.values()) - 10
         self.counts: dict[str, int] = {}
 
     def count_words(self, words: Iterable[str]) -> Iterator[tuple[str, int]]:
         """Number of pieces of each distinct word (sorted words walk their trie depth first)."""
         best, counts, before = [0.0], [0], ""
-        scores, longest = self.scores, self.longest
+        endings = self.endings
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
             del best[shared + 1:], counts[shared + 1:]
             for stop in range(shared + 1, len(word) + 1):
                 last = word[stop - 1]
                 top, count = best[stop - 1] + self.missing, counts[stop - 1] + len(last.encode("utf-8", "surrogatepass"))
-                for start in range(max(0, stop - longest), stop):
-                    score = scores.get(word[start:stop])
+                for start in range(stop - 1, -1, -1):
+                    score = endings.get(word[start:stop], 0)
+                    if score == 0:
+                        break
                     if score is not None and (score := score + best[start]) > top:
                         top, count = score, counts[start] + 1
                 best.append(top)
