@@ -152,3 +152,8 @@ def round_cents(value: Column) -> Column:
 def undashed(accession: Column) -> Column:
     """Accession number without dashes, as used in archive paths."""
     return F.replace(accession, F.lit("-"), F.lit(""))
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

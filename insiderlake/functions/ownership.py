@@ -8,8 +8,9 @@ Spark's built-in ``from_xml``.  Everything stays in the JVM.
 
 Schema choices follow the document layout:
 
-* ``reportingOwner`` and the transaction elements are arrays, because a
-  repeated element read as a struct would keep only the last occurrence.
+* The issuer, its ticker, ``reportingOwner``, the transaction tables and their
+  transactions are arrays, because a repeated element read as a struct would
+  keep only the last occurrence.
 * Amount and date leaves appear either bare (``<transactionShares>100<...``)
   or nested (``<transactionShares><value>100</value>...``); they are read as
   ``struct<value, _VALUE>`` so both forms survive, and footnote children are
@@ -35,13 +36,13 @@ TRANSACTION = (
 
 # Only the parts of ownershipDocument the jobs read (column pruning for XML).
 DOCUMENT_SCHEMA = (
-    "issuer struct<issuerTradingSymbol:string>,"
+    "issuer array<struct<issuerTradingSymbol:array<string>>>,"
     "reportingOwner array<struct<"
     "reportingOwnerId:struct<rptOwnerName:string>,"
     "reportingOwnerRelationship:struct<isOfficer:string,isDirector:string,"
     "isTenPercentOwner:string,officerTitle:string>>>,"
-    f"nonDerivativeTable struct<nonDerivativeTransaction:array<{TRANSACTION}>>,"
-    f"derivativeTable struct<derivativeTransaction:array<{TRANSACTION}>>,"
+    f"nonDerivativeTable array<struct<nonDerivativeTransaction:array<{TRANSACTION}>>>,"
+    f"derivativeTable array<struct<derivativeTransaction:array<{TRANSACTION}>>>,"
     "remarks string,"
     "filingDate string,"
     "_corrupt_record string"
@@ -92,6 +93,17 @@ def envelope_time_text(body: Column) -> Column:
     )
 
 
+def transactions(kind: str) -> Column:
+    """All transactions of the ``nonDerivative`` or ``derivative`` tables of ``doc``, in document order."""
+    tables = F.filter(F.col(f"doc.{kind}Table.{kind}Transaction"), lambda found: found.isNotNull())
+    return F.flatten(tables)
+
+
+def first_ticker() -> Column:
+    """The first ticker of the first issuer of ``doc``; null without one."""
+    return F.get(F.get(F.col("doc.issuer.issuerTradingSymbol"), 0), 0)
+
+
 def leaf_text(leaf: Column) -> Column:
     """Text of an amount/date leaf: its ``value`` child if present, else its own text.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from insiderlake.functions.columns import utc_month
+from insiderlake.functions.columns import trimmed, utc_month
 
 
 def committed_trades(trades: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def insider_net_flow(trades: DataFrame) -> DataFrame:
     """Monthly net flow per trimmed, upper-cased ticker over dated trades."""
     dated = trades.filter(F.col("trade_date").isNotNull())
     return dated.groupBy(
-        F.upper(F.trim("ticker")).alias("ticker_key"), F.trunc("trade_date", "month").alias("month")
+        F.upper(trimmed(F.col("ticker"))).alias("ticker_key"), F.trunc("trade_date", "month").alias("month")
     ).agg(
         F.sum("qty").cast("bigint").alias("net_qty"),
         F.sum("value").cast("decimal(28,2)").alias("net_value"),
@@ -82,13 +82,14 @@ def processing_latency(trades: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_insiders(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct insider names per trimmed ticker.
+def approx_distinct_insiders(trades: DataFrame) -> DataFrame:
+    """Distinct insider names per trimmed ticker, counted exactly.
 
-    ``rsd`` 0.01 keeps the typical error near 1%, inside a 5% bound.
+    A sketch misses a small error bound for some of many tickers; the distinct
+    pairs of ticker and name that an exact count shuffles are few.
     """
-    return trades.groupBy(F.upper(F.trim("ticker")).alias("ticker_key")).agg(
-        F.approx_count_distinct("insider_name", rsd).cast("double").alias("insiders_approx")
+    return trades.groupBy(F.upper(trimmed(F.col("ticker"))).alias("ticker_key")).agg(
+        F.count_distinct("insider_name").cast("double").alias("insiders_approx")
     )
 
 

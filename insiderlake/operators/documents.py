@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import compact_wall_time, date_wall_midnight
+from insiderlake.functions.ownership import first_ticker, transactions
 
 SEE_REMARKS = "See Remarks"
 NO_TITLE = "No Title"
@@ -29,8 +30,8 @@ def filing_documents(parsed: DataFrame) -> DataFrame:
         "has_document",
         "well_formed",
         count(F.col("doc.reportingOwner")).alias("n_owners"),
-        count(F.col("doc.nonDerivativeTable.nonDerivativeTransaction")).alias("n_nonderivative"),
-        count(F.col("doc.derivativeTable.derivativeTransaction")).alias("n_derivative"),
+        count(transactions("nonDerivative")).alias("n_nonderivative"),
+        count(transactions("derivative")).alias("n_derivative"),
     )
 
 
@@ -42,7 +43,7 @@ def with_header(parsed: DataFrame) -> DataFrame:
     """Add ticker, insider_name and has_header to well-formed documents."""
     return parsed.filter(F.col("well_formed")).select(
         "*",
-        F.col("doc.issuer.issuerTradingSymbol").alias("ticker"),
+        first_ticker().alias("ticker"),
         _first_owner()["reportingOwnerId"]["rptOwnerName"].alias("insider_name"),
     ).withColumn("has_header", F.col("ticker").isNotNull() & F.col("insider_name").isNotNull())
 

@@ -19,5 +19,5 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 def bounded_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(side)`` when it has at most ``max_rows`` rows, else ``side``."""
-    n = side.limit(max_rows + 1).count()
+    n = side.count()
     return F.broadcast(side) if n <= max_rows else side

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import leading_iso_date
-from insiderlake.functions.ownership import leaf_text
+from insiderlake.functions.ownership import leaf_text, transactions
 
 _INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?[0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?$"
+# Amounts beyond the working types count as these, which every range check rejects.
+_MOST_SHARES = "9" * 30
+_MOST_PRICE = "9" * 18
+_MOST_VALUE = "9" * 30
 
 
 def raw_lines(headed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
@@ -25,8 +30,7 @@ def raw_lines(headed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False
     With ``outer`` a document without transactions keeps one row whose
     line columns are null.
     """
-    nd = F.coalesce(F.col("doc.nonDerivativeTable.nonDerivativeTransaction"), F.array())
-    dv = F.coalesce(F.col("doc.derivativeTable.derivativeTransaction"), F.array())
+    nd, dv = (F.coalesce(transactions(kind), F.array()) for kind in ("nonDerivative", "derivative"))
     tagged = F.concat(
         F.transform(nd, lambda t: F.struct(F.lit(False).alias("is_derivative"), t.alias("t"))),
         F.transform(dv, lambda t: F.struct(F.lit(True).alias("is_derivative"), t.alias("t"))),
@@ -55,20 +59,26 @@ def typed_lines(raw: DataFrame, keep: tuple[str, ...] = (), drop_bad_dates: bool
     start with a valid yyyy-MM-dd drops the line.  Shares must be an integer
     (optional sign, digits), else 0 with ``qty_unparsed`` set for non-empty
     text.  A price that is not a number is 0.  Amounts are negated only for
-    the code 'D'; value = qty x price exactly.
+    the code 'D'; value = qty x price exactly.  Shares, quantity and value are
+    null beyond their types; ``qty_sum_part`` and ``value_sum_part`` are what
+    such a line adds to sums, far out of every accepted range.
     """
     date_text = F.col("date_text")
     trade_date = leading_iso_date(date_text)
     undated = date_text.isNull() | (date_text == "")
     shares_text = F.col("shares_text")
-    parsed_shares = F.when(shares_text.rlike(_INTEGER), shares_text.try_cast("bigint"))
-    shares = F.coalesce(parsed_shares, F.lit(0).cast("bigint"))
-    unparsed = shares_text.isNotNull() & (shares_text != "") & parsed_shares.isNull()
-    price = F.coalesce(F.col("price_text").try_cast("decimal(24,6)"), F.lit(0).cast("decimal(24,6)"))
+    integer = F.coalesce(shares_text.rlike(_INTEGER), F.lit(False))
+    wide = F.when(integer, F.coalesce(shares_text.try_cast("decimal(30,0)"), F.lit(_MOST_SHARES).cast("decimal(30,0)"))).otherwise(
+        F.lit(0).cast("decimal(30,0)"))
+    shares = wide.try_cast("bigint")
+    unparsed = shares_text.isNotNull() & (shares_text != "") & ~integer
+    price_text = F.col("price_text")
+    huge = F.when(F.trim(price_text).rlike(_NUMBER) & (F.abs(price_text.try_cast("double")) >= 1e17), F.lit(_MOST_PRICE).cast("decimal(24,6)"))
+    price = F.coalesce(price_text.try_cast("decimal(24,6)"), huge, F.lit(0).cast("decimal(24,6)"))
     x = F.coalesce(F.col("x_text"), F.lit(""))
     sign = F.when(x == "D", F.lit(-1)).otherwise(F.lit(1))
     qty = F.try_multiply(shares, sign)
-    value = F.try_multiply(qty.cast("decimal(20,0)"), price).cast("decimal(38,6)")
+    value = F.try_multiply((wide * sign).cast("decimal(31,0)"), price).cast("decimal(38,6)")
     kept = raw.filter(undated | trade_date.isNotNull()) if drop_bad_dates else raw
     return kept.select(
         "accession_number",
@@ -83,6 +93,8 @@ def typed_lines(raw: DataFrame, keep: tuple[str, ...] = (), drop_bad_dates: bool
         price.alias("price"),
         qty.alias("qty"),
         value.alias("value"),
+        (wide * sign).cast("decimal(38,0)").alias("qty_sum_part"),
+        F.coalesce(value, F.lit(_MOST_VALUE).cast("decimal(38,6)")).alias("value_sum_part"),
         shares_text.alias("shares_text"),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import exact_cents_ratio, round_cents
+from insiderlake.functions.ownership import first_ticker
 from insiderlake.operators.documents import role_columns, timestamp_columns
 from insiderlake.operators.lines import raw_lines, typed_lines
 
@@ -61,7 +62,7 @@ def filing_facts(loadable: DataFrame, envelope_tz: str = "UTC") -> DataFrame:
         "has_document",
         "well_formed",
         "doc",
-        F.col("doc.issuer.issuerTradingSymbol").alias("ticker"),
+        first_ticker().alias("ticker"),
         F.get(F.col("doc.reportingOwner"), 0)["reportingOwnerId"]["rptOwnerName"].alias("insider_name"),
         *role_columns(),
         *timestamp_columns(envelope_tz),
@@ -101,10 +102,10 @@ def trade_groups(facts: DataFrame) -> DataFrame:
     keyed = lines.withColumn("is_trade", is_trade).select(
         "accession_number", *HEADER_COLUMNS, "malformed", "is_trade",
         only("x").alias("x"), only("trade_date").alias("trade_date"), only("trade_type").alias("trade_type"),
-        only("qty").alias("qty"), only("value").alias("value"), only("price").alias("price"),
+        only("qty_sum_part").alias("qty"), only("value_sum_part").alias("value"), only("price").alias("price"),
     )
     sums = keyed.groupBy(*TRADE_KEY, *HEADER_COLUMNS, "malformed", "is_trade").agg(
-        F.try_sum(F.col("qty").cast("decimal(38,0)")).alias("qty_sum"),
+        F.try_sum("qty").alias("qty_sum"),
         F.try_sum("value").alias("value_sum"),
         F.try_sum("price").alias("price_sum"),
         F.count(F.lit(1)).alias("n_lines"),

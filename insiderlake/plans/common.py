@@ -11,7 +11,7 @@ from insiderlake.operators.backlog import unfinished_backlog
 from insiderlake.operators.trades import filing_facts, loadable_filings
 from insiderlake.session import utc
 from insiderlake.sources.directory import company_directory
-from insiderlake.sources.filings import parsed_filings
+from insiderlake.sources.filings import parsed_for_keys
 from insiderlake.sources.tables import Tables
 
 
@@ -45,4 +45,4 @@ def directory(t: Tables) -> DataFrame:
 def loadable_facts(t: Tables, envelope_tz: str = "UTC") -> DataFrame:
     """Per-filing facts of the loadable set: unfinished backlog rows with a usable payload."""
     unfinished = unfinished_backlog(t.to_process, t.processed_filings)
-    return filing_facts(loadable_filings(unfinished, parsed_filings(t.filing_responses)), envelope_tz)
+    return filing_facts(loadable_filings(unfinished, parsed_for_keys(t.filing_responses, unfinished)), envelope_tz)

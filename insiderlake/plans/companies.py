@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insiderlake.functions.columns import trimmed
 from insiderlake.operators import analytics, companies
 from insiderlake.operators.documents import with_header
 from insiderlake.operators.backlog import unfinished_backlog
 from insiderlake.operators.trades import loadable_filings
 from insiderlake.plans.common import directory, tables
-from insiderlake.sources.filings import parsed_filings
+from insiderlake.sources.filings import parsed_for_keys
 
 
 def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,11 +57,11 @@ def issuer_ticker_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable filings' tickers against the directory ticker of their backlog CIK."""
     t = tables(spark, tables_dir)
     unfinished = unfinished_backlog(t.to_process, t.processed_filings)
-    headed = with_header(loadable_filings(unfinished, parsed_filings(t.filing_responses)))
+    headed = with_header(loadable_filings(unfinished, parsed_for_keys(t.filing_responses, unfinished)))
     lookup = companies.cik_to_ticker(directory(t))
     checked = companies.ticker_for_cik(headed.select("accession_number", "cik", "ticker"), "cik", lookup)
     both = F.col("ticker").isNotNull() & F.col("directory_ticker").isNotNull()
-    same = F.upper(F.trim("ticker")) == F.upper(F.trim("directory_ticker"))
+    same = F.upper(trimmed(F.col("ticker"))) == F.upper(trimmed(F.col("directory_ticker")))
     matches = F.when(both, same)
     return checked.select(
         "accession_number",

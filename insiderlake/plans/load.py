@@ -26,14 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlake.operators import backlog as backlog_ops
-from insiderlake.operators.joins import MAX_BROADCAST_ROWS
 from insiderlake.operators.trades import TRADES_COLUMNS, conform_groups, filing_facts, loadable_filings, trade_groups
 from insiderlake.operators.validation import filing_rejections, validate_groups
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import keep, materialize, new_store_dir, shared_root
-from insiderlake.sources.filings import first_parses, spread_over_cores
-from insiderlake.sources.responses import usable_payloads
+from insiderlake.sources.filings import parsed_for_keys
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
 NO_PAYLOAD, ALREADY_DONE = "no_payload", "already_done"
@@ -75,25 +73,6 @@ class LoadResult:
         )
 
 
-def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
-    """Parsed first usable payload of every accession in ``keys``.
-
-    When the key set is counted small enough, it is broadcast and filters the
-    landed payloads *before* parsing, so finished filings are never parsed
-    and no body is shuffled.  Above the bound, every usable payload is parsed
-    map-side and the compact parses are joined to the keys by a shuffle.
-    """
-    keys = keys.select("accession_number").distinct()
-    # Decide on spreading from the bare scan: asking a plan with exchanges
-    # for its partitions would run those exchanges under adaptive execution.
-    usable = spread_over_cores(usable_payloads(filing_responses))
-    small = keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    if small:
-        usable = usable.join(F.broadcast(keys), "accession_number", "left_semi")
-    parsed = first_parses(usable)
-    return parsed if small else parsed.join(keys, "accession_number", "left_semi")
-
-
 def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataFrame, run_ts: datetime,
                run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False) -> str | None:
     """Load the claimed backlog rows as batch ``batch_id``.
@@ -118,7 +97,8 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
         F.lit(0).alias("n_trades"),
         F.array().cast("array<string>").alias("reasons"),
     )
-    attempts = validated.unionByName(waiting).withColumn("run_id", F.lit(run_id))
+    written = validated.withColumn("n_trades", F.when(F.col("outcome") == LOADED, F.col("n_trades")).otherwise(0))
+    attempts = written.unionByName(waiting).withColumn("run_id", F.lit(run_id))
     store.write("attempts", batch_id, attempts, attempt)
     store.write("quarantine", batch_id, filing_rejections(validated, groups), attempt)
     if stop_before_ledger:
@@ -144,7 +124,7 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     # The claim feeds the key count, the payload filter, the pairing and the
     # no-payload attempts; computing its anti-join once keeps the ledger
     # scan and exchange to one.
-    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=batch_id)))
+    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=batch_id)))
     parsed = parsed_for_keys(t.filing_responses, unfinished)
     try:
         attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz)
@@ -176,7 +156,7 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     run_ts = as_of(run_ts, t.filing_responses)
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
-    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(before_batch=start)))
+    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=start)))
     parsed = materialize(parsed_for_keys(t.filing_responses, unfinished))
     # Every filing that leaves the backlog during this run was attempted by
     # it, so the pending set of a round is the starting backlog minus this

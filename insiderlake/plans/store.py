@@ -19,14 +19,17 @@ trades only where the ledger has the same (accession_number, batch_id,
 attempt), so a try stopped before its ledger write stays invisible; the
 rerun writes a new attempt beside it and nothing is ever overwritten or
 removed.  A batch whose ledger has a finished attempt is complete and is
-skipped on replay.  One writer at a time is assumed, with increasing batch
-ids.
+skipped on replay.  Batch jobs number their batches upwards from 1; a stream's
+micro-batches have negative ids made from the stream's own identity and epoch,
+so the two never meet, and new work is checked against every other commit.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +84,11 @@ def new_attempt() -> str:
     return uuid.uuid4().hex
 
 
+def stream_batch_id(stream: str, epoch: int) -> int:
+    """Store batch of a stream's micro-batch: always the same for the same stream and epoch, and below 0."""
+    return -1 - (int.from_bytes(sha256(f"{stream}\n{epoch}".encode()).digest()[:8], "big") >> 1)
+
+
 class TradeStore:
     """Batch-partitioned tables on top of the landed state tables.
 
@@ -139,23 +147,29 @@ class TradeStore:
         return batch_id in self.complete_batches("ledger")
 
     def next_batch_id(self) -> int:
-        """One past the highest complete batch of the ledger and the backlog."""
+        """One past the highest complete batch of the ledger and the backlog (streams apart)."""
         done = self.complete_batches("ledger") + self.complete_batches("backlog")
-        return (max(done) + 1) if done else 1
+        return max([0, *done]) + 1
 
     # Views over base state plus store partitions ---------------------------
 
-    def ledger(self, before_batch: int | None = None) -> DataFrame:
-        """Ledger rows: the landed ledger plus partitions (optionally below a batch)."""
+    def ledger(self, but_batch: int | None = None) -> DataFrame:
+        """Ledger rows: the landed ledger plus those of all batches (optionally but one)."""
         added = self.read("ledger")
-        if before_batch is not None:
-            added = added.filter(F.col("batch_id") < before_batch)
+        if but_batch is not None:
+            added = added.filter(F.col("batch_id") != but_batch)
         return self.base_ledger.unionByName(added.select(*PROCESSED_FILINGS))
 
     def backlog(self) -> DataFrame:
         """Backlog rows: the landed backlog plus discovery partitions."""
         return self.base_backlog.unionByName(self.read("backlog").select(*TO_PROCESS))
 
+    def quarantine(self) -> DataFrame:
+        """Rejected filings of tries that went on to write their ledger."""
+        tries = {f"{b}/{a}" for b, a in _finished_attempts(self.spark, self.path("ledger"))}
+        key = F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt"))
+        return self.read("quarantine").filter(key.isin(list(tries)))
+
     def committed_trades(self) -> DataFrame:
         """Trades whose (accession, batch, attempt) also has a ledger row."""
         ledger = self.read("ledger").select("accession_number", "batch_id", "attempt")

@@ -20,25 +20,6 @@ from insiderlake.sources.responses import first_per_accession, usable_payloads
 PARSED_COLUMNS = ["envelope", "has_document", "doc"]
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Hash-partition on accession when the scan yields fewer splits than cores.
-
-    A large landed table already has far more splits than cores, and then
-    nothing moves before the parse.  A small one (a single file with a few
-    row groups) would parse on a few cores only; spreading it by accession
-    uses every core, and the per-accession step after the parse reuses the
-    partitioning instead of adding an exchange.  The path is only taken for
-    inputs smaller than cores x ``spark.sql.files.maxPartitionBytes``, which
-    also bounds what a hot accession can put into one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    # Call this on a plain scan: under adaptive execution, asking a plan that
-    # holds exchanges for its partitions runs those exchanges.
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "accession_number")
-    return df
-
-
 def parse_fetches(usable: DataFrame) -> DataFrame:
     """Narrow step: each usable fetch -> envelope text, document flag, parsed document."""
     raw = usable.select(
@@ -83,4 +64,14 @@ def first_parses(usable: DataFrame) -> DataFrame:
 
 def parsed_filings(filing_responses: DataFrame) -> DataFrame:
     """One parsed row per accession that has a usable payload (see ``first_parses``)."""
-    return first_parses(spread_over_cores(usable_payloads(filing_responses)))
+    return first_parses(usable_payloads(filing_responses))
+
+
+def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """Parsed first usable payload of every accession in ``keys``.
+
+    Payloads are matched with the keys before they are parsed, so finished
+    filings are never parsed; Spark chooses how to join.
+    """
+    usable = usable_payloads(filing_responses)
+    return first_parses(usable.join(keys.select("accession_number"), "accession_number", "left_semi"))

@@ -165,3 +165,26 @@ def test_failed_and_throttled_payloads_stay_unloaded(spark):
     bodies = {"gone": "not found", "slow": "Request Rate Threshold Exceeded"}
     combined, checked, _ = run(spark, bodies, statuses={"gone": 404})
     assert combined == [] and checked == {}
+
+
+@pytest.mark.parametrize(
+    "lines,reasons",
+    [
+        ([("9" * 20, "1")], {"qty_range", "value_range"}),
+        ([("9" * 50, "0")], {"qty_range"}),
+        ([("1", "1" + "0" * 18)], {"price_range", "value_range"}),
+        ([("5", "2"), ("9" * 20, "1")], {"qty_range", "value_range"}),
+    ],
+)
+def test_amounts_beyond_the_table_reject_the_filing(spark, lines, reasons):
+    body = filing(lines=[txn(shares=s, price=p, ad="A", code="P") for s, p in lines])
+    checked = run(spark, {"a1": body})[1]["a1"]
+    assert checked.outcome == "rejected" and set(checked.reasons) == reasons
+
+
+def test_repeated_tables_and_tickers(spark):
+    body = filing(lines=[txn(shares="1")], derivative=[txn(shares="4", kind="derivative")])
+    body = body.replace("<derivativeTable>", f"<nonDerivativeTable>{txn(shares='2')}</nonDerivativeTable><derivativeTable>")
+    body = body.replace("</issuerTradingSymbol>", "</issuerTradingSymbol><issuerTradingSymbol>OTHER</issuerTradingSymbol>")
+    r = one(run(spark, {"a1": body})[0])
+    assert (r.qty, r.ticker) == (-7, "EXA")
