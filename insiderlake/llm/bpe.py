@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from insiderlake.llm.text import chunks, slices
 
 # Encoded words kept between texts; the store starts anew beyond this number.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 400_000
+MAX_PAIRS = 1_000_000  # the same for pairs of neighbouring tokens
 
 
 def byte_symbols() -> dict[int, str]:
@@ -60,8 +61,10 @@ class WordEncoder:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.symbols = byte_symbols()
         self.after: dict[tuple[str, str], bool] = {}
+        self.reached = dict.fromkeys(self.vocab.keys() - self.made.keys(), True)
         self.edges: tuple[dict[str, list], dict[str, list]] = ({}, {})
-        self.known = {t: self.result([t]) for t in self.special}
+        self.word_ids: dict[str, bytes] = {}
+        self.word_text: dict[str, str] = {}
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, str] = {}
 
@@ -106,24 +109,27 @@ class WordEncoder:
 
     def whole(self, token: str) -> bool:
         """Whether encoding the token's own text gives the token back."""
-        if token not in self.made:
-            return True
-        left, right, _ = self.made[token]
-        return self.whole(left) and self.whole(right) and self.meeting(left, right) == (left, right)
+        known = self.reached.get(token)
+        if known is None:
+            left, right, _ = self.made[token]
+            known = self.whole(left) and self.whole(right) and self.meeting(left, right) == (left, right)
+            self.reached[token] = known
+        return known
 
     def follows(self, left: str, right: str) -> bool:
         """Whether ``right`` can come after ``left`` in an encoding (``left`` may be empty)."""
-        known = self.after.get((left, right))
-        if known is None:
-            known = self.after[left, right] = self.whole(right) and (not left or self.meeting(left, right) is None)
+        known = self.after[left, right] = self.whole(right) and (not left or self.meeting(left, right) is None)
         return known
 
     def last_token(self, path: list[str], word: str, stop: int, end: str = "") -> str:
         """Last token of the encoding of ``word[:stop]``; ``path`` holds those of the shorter prefixes."""
+        vocab, after = self.vocab, self.after
         for start in range(max(0, stop - self.longest), stop):
             token = word[start:stop] + end
-            if token in self.vocab and self.follows(path[start], token):
-                return token
+            if token in vocab:
+                known = after.get((path[start], token))
+                if known or known is None and self.follows(path[start], token):
+                    return token
         raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
@@ -146,16 +152,20 @@ class WordEncoder:
             yield word, tokens[::-1]
             before = word[: len(path) - 1]
 
-    def result(self, tokens: list[str]) -> tuple[bytes, str]:
-        """Ids as little-endian 32-bit integers in a row, and the text they decode to."""
-        return b"".join(map(self.packed.__getitem__, tokens)), " ".join(tokens)
+    def keep(self, word: str, tokens: list[str]) -> None:
+        """Keep a word's ids (as little-endian 32-bit integers in a row) and the text they decode to."""
+        self.word_ids[word] = b"".join([self.packed[token] for token in tokens])
+        self.word_text[word] = " ".join(tokens)
 
     def learn(self, new: set[str]) -> None:
         """Encode and decode the given runs of non-white characters and keep the results."""
         if len(self.ids) + len(new) > MAX_KNOWN:
-            for store in (self.ids, self.decoded, self.known, self.after):
+            for store in (self.ids, self.decoded, self.word_ids, self.word_text):
                 store.clear()
-            self.known.update({t: self.result([t]) for t in self.special})
+        if len(self.after) > MAX_PAIRS:
+            self.after.clear()
+        for token in self.special:
+            self.keep(token, [token])
         split: dict[str, list[str]] = {}
         for chunk in new:
             parts = self.parts.split(chunk) if any(t in chunk for t in self.special) else [chunk]
@@ -168,15 +178,15 @@ class WordEncoder:
                 else:
                     part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                     words += [w.encode().decode("latin-1").translate(self.symbols) for w in self.words.findall(part)]
-        missing = set().union(*split.values()).difference(self.known)
-        self.known.update((word, self.result(tokens)) for word, tokens in self.encode_words(missing))
+        missing = set().union(*split.values()).difference(self.word_ids)
+        for word, tokens in self.encode_words(missing):
+            self.keep(word, tokens)
         for chunk, words in split.items():
             if len(words) == 1:
-                self.ids[chunk], self.decoded[chunk] = self.known[words[0]]
+                self.ids[chunk], self.decoded[chunk] = self.word_ids[words[0]], self.word_text[words[0]]
             else:
-                found = [self.known[word] for word in words]
-                self.ids[chunk] = b"".join([ids for ids, _ in found])
-                self.decoded[chunk] = " ".join([text for _, text in found])
+                self.ids[chunk] = b"".join([self.word_ids[word] for word in words])
+                self.decoded[chunk] = " ".join([self.word_text[word] for word in words])
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
         """Each text's ids (little-endian 32-bit integers in a row) and their decoded text."""
