@@ -148,17 +148,18 @@ def fetch_manifest(spark: SparkSession, ciks: DataFrame, unfinished: DataFrame,
     return directory.unionByName(histories).unionByName(feed).unionByName(filings)
 
 
-def fetch_todo(unfinished: DataFrame, usable: DataFrame, triaged: DataFrame, base: str) -> DataFrame:
+def fetch_todo(unfinished: DataFrame, fetches: DataFrame, base: str) -> DataFrame:
     """Unfinished filings without a usable payload: address, attempts, last outcome.
 
-    ``triaged`` is the filing triage (one row per fetch) with key = accession.
+    ``fetches`` has one row per fetch (see ``sources.responses.filing_fetches``).
     """
-    last = triaged.groupBy(F.col("key").alias("accession_number")).agg(
+    last = fetches.groupBy("accession_number").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max_by("outcome", F.struct("fetched_at", "fetch_id")).alias("last_outcome"),
+        F.max("usable").alias("usable"),
     )
-    waiting = unfinished.join(usable.select("accession_number").distinct(), "accession_number", "left_anti")
-    return waiting.join(last, "accession_number", "left").select(
+    waiting = unfinished.join(last, "accession_number", "left").where(~F.coalesce("usable", F.lit(False)))
+    return waiting.select(
         "accession_number",
         "cik",
         filing_url(base).alias("url"),

@@ -18,8 +18,9 @@ from insiderlake.operators import companies, discovery
 from insiderlake.operators.joins import bounded_broadcast
 from insiderlake.plans.common import as_of, directory, tables
 from insiderlake.plans.store import TradeStore
-from insiderlake.session import new_store_dir, shared_root
+from insiderlake.session import materialize, new_store_dir, shared_root
 from insiderlake.sources import feed, submissions
+from insiderlake.sources.responses import triage
 from insiderlake.sources.tables import Tables
 
 REFERENCE_COLUMNS = ["cik", "accession_number", "acceptance_datetime"]
@@ -37,8 +38,9 @@ class DiscoveryResult:
             *backlog_ops.BACKLOG_COLUMNS
         )
 
-    def stats(self) -> DataFrame:
-        return self.store.read("stats").filter(F.col("batch_id") == self.batch_id).drop("batch_id", "attempt")
+    def report(self, table: str) -> DataFrame:
+        """What this run stored in ``stats``, ``totals`` or ``triage``."""
+        return self.store.read(table).filter(F.col("batch_id") == self.batch_id).drop("batch_id", "attempt")
 
 
 def history_references(t: Tables, ciks: DataFrame | None = None) -> DataFrame:
@@ -49,15 +51,25 @@ def history_references(t: Tables, ciks: DataFrame | None = None) -> DataFrame:
     return refs
 
 
-def enqueue(store: TradeStore, references: DataFrame, run_ts: datetime, ciks: DataFrame | None = None) -> DiscoveryResult:
-    """Append new backlog rows for ``references`` as the next store batch."""
+def enqueue(store: TradeStore, references: DataFrame, run_ts: datetime, triaged: DataFrame,
+            ciks: DataFrame | None = None) -> DiscoveryResult:
+    """Append new backlog rows for ``references`` as the next store batch.
+
+    The run's report is stored with it: how many of the ``triaged`` responses
+    had which outcome and, given the companies asked for, what each one added.
+    """
     batch_id = store.next_batch_id()
+    if ciks is not None:
+        references = materialize(references)  # read again for the counts
     added = backlog_ops.backlog_enqueue(references, store.backlog(), store.ledger(), run_ts)
-    store.write("backlog", batch_id, added)
+    attempt = store.write("backlog", batch_id, added)
+    outcomes = triaged.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+    store.write("triage", batch_id, outcomes, attempt)
     result = DiscoveryResult(store, batch_id, 0)
     written = result.rows()
     if ciks is not None:
-        store.write("stats", batch_id, discovery.discovery_stats(ciks, references, written))
+        store.write("stats", batch_id, discovery.discovery_stats(ciks, references, written), attempt)
+        store.write("totals", batch_id, discovery.discovery_totals(result.report("stats")), attempt)
     result.added = written.count()
     return result
 
@@ -73,8 +85,9 @@ def run_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime | None
     t = tables(spark, tables_dir)
     store = store or _store(spark, t, "discovery")
     run_ts = as_of(run_ts, t.directory_responses, t.submission_responses)
-    ciks = companies.company_ciks(directory(t))
-    return enqueue(store, history_references(t, ciks), run_ts, ciks)
+    ciks = materialize(companies.company_ciks(directory(t)).select("cik"))
+    triaged = triage(t.directory_responses, "directory").unionByName(triage(t.submission_responses, "submissions"))
+    return enqueue(store, history_references(t, ciks), run_ts, triaged, ciks)
 
 
 def run_feed_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
@@ -83,7 +96,8 @@ def run_feed_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime |
     t = tables(spark, tables_dir)
     store = store or _store(spark, t, "feed-discovery")
     run_ts = as_of(run_ts, t.feed_responses)
-    return enqueue(store, feed.feed_filings(t.feed_responses).select(*REFERENCE_COLUMNS), run_ts)
+    references = feed.feed_filings(t.feed_responses).select(*REFERENCE_COLUMNS)
+    return enqueue(store, references, run_ts, triage(t.feed_responses, "feed"))
 
 
 # Query entry points (spark, tables_dir) --------------------------------------
@@ -138,7 +152,8 @@ def backlog_enqueue(spark: SparkSession, tables_dir: str, run_ts: datetime | Non
     refs = submissions.submission_filings(t.submission_responses).select(*REFERENCE_COLUMNS).unionByName(
         feed.feed_filings(t.feed_responses).select(*REFERENCE_COLUMNS)
     )
-    return enqueue(_store(spark, t, "enqueue"), refs, run_ts).rows()
+    triaged = triage(t.submission_responses, "submissions").unionByName(triage(t.feed_responses, "feed"))
+    return enqueue(_store(spark, t, "enqueue"), refs, run_ts, triaged).rows()
 
 
 def discover_filings(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ Layout under one root folder (a path in the cluster's shared storage)::
     ledger/batch_id=N/attempt=A/       filings batch N finished (written last)
     backlog/batch_id=N/attempt=A/      backlog rows discovery batch N added
     stats/batch_id=N/attempt=A/        per-company discovery counts
+    totals/batch_id=N/attempt=A/       companies, filings found and added by a discovery run
+    triage/batch_id=N/attempt=A/       outcomes of the responses a discovery run read
 
 The starting state is the landed ``to_process``, ``processed_filings`` and
 ``sec_filing_transactions`` tables, read in place and never copied.
@@ -50,6 +52,8 @@ SCHEMAS = {
     "ledger": "accession_number string, processed_at timestamp",
     "backlog": "cik string, accession_number string, status string, acceptance_datetime timestamp, created_at timestamp",
     "stats": "cik string, found bigint, added bigint",
+    "totals": "ciks bigint, found bigint, added bigint",
+    "triage": "kind string, outcome string, responses bigint",
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderlake.functions.columns import is_usable, response_outcome
+from insiderlake.functions.columns import OK, is_usable, response_outcome
 
 # kind label and the column that names what a fetch was for.
 KINDS = {
@@ -35,6 +35,19 @@ def triage(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def filing_fetches(filing_responses: DataFrame) -> DataFrame:
+    """One row per distinct filing fetch: its outcome and whether its body is usable.
+
+    Copies of a fetch collapse map-side before the exchange, so an accession
+    fetched or stored very many times never lands whole in one task until it
+    is a single row per fetch.
+    """
+    outcome = response_outcome("status", "body")
+    slim = filing_responses.select("accession_number", "fetch_id", "fetched_at", outcome.alias("outcome"), F.col("body").isNotNull().alias("has_body"))
+    return slim.dropDuplicates(["accession_number", "fetch_id"]).select(
+        "accession_number", "fetch_id", "fetched_at", "outcome", ((F.col("outcome") == OK) & F.col("has_body")).alias("usable"))
+
+
 def usable_payloads(filing_responses: DataFrame) -> DataFrame:
     """Filing fetches that are ok and carry a body (empty bodies included)."""
     return filing_responses.filter(is_usable("status", "body"))
