@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from insiderlake.functions.columns import undashed
 from insiderlake.operators.joins import bounded_broadcast
+from insiderlake.session import materialize
 
 BACKLOG_COLUMNS = ["cik", "accession_number", "status", "acceptance_datetime", "created_at"]
 PENDING = "pending"
@@ -78,6 +79,26 @@ def backlog_next_batch(status: DataFrame, n: int) -> DataFrame:
     return top.select(*BACKLOG_COLUMNS, F.row_number().over(w).cast("int").alias("rank"))
 
 
+def drain_rounds(pending: DataFrame, n: int) -> DataFrame:
+    """``pending`` with ``round``: 0 for the ``n`` oldest rows, 1 for the next ``n``, and so on.
+
+    The rows are sorted over many tasks; a row's rank is its place in its own
+    partition plus the sizes of the partitions before it, so only one number
+    per partition is ever brought together.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    # The identifier counts rows from 0 in its lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = materialize(pending.orderBy("created_at", "accession_number").select(
+        "*", F.spark_partition_id().alias("part"), place.alias("place")))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    number = F.floor((F.col("start") + F.col("place")) / n).cast("int")
+    return placed.join(F.broadcast(starts), "part").withColumn("round", number).drop("part", "place", "start")
+
+
 def processed_flag(filing_responses: DataFrame, processed: DataFrame) -> DataFrame:
     """Every landed filing accession with whether the ledger has it."""
     landed = filing_responses.select("accession_number").distinct()

@@ -143,48 +143,37 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
               run_id: str | None = None) -> LoadResult:
     """Load the backlog in rounds of the ``n`` oldest pending filings.
 
-    Each round claims the n oldest unfinished rows not yet attempted in this
-    run, loads them as one batch, and commits before the next round; it stops
-    when nothing unattempted is left.  Payloads of the whole backlog are
-    parsed once up front and checkpointed, so a round only joins its claim.
+    The backlog is numbered by round once, and its parsed payloads are stored
+    by round, so a round reads only its own filings.  Each round is loaded as
+    one batch and committed before the next.
     """
-    if n < 1:
-        raise ValueError("n must be at least 1")
     t = tables(spark, tables_dir)
     shared_root(spark)
     store = store or TradeStore.over(t, new_store_dir(spark, "drain"))
     run_ts = as_of(run_ts, t.filing_responses)
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
-    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=start)))
-    parsed = materialize(parsed_for_keys(t.filing_responses, unfinished))
-    # Every filing that leaves the backlog during this run was attempted by
-    # it, so the pending set of a round is the starting backlog minus this
-    # run's attempts; the growing ledger is not scanned again per round.
-    start_pending = unfinished.select(
-        "cik", "accession_number", F.lit(backlog_ops.PENDING).alias("status"), "acceptance_datetime", "created_at"
-    )
-    round_no = 0
-    try:
-        while True:
-            batch_id = store.next_batch_id()
-            tried = store.read("attempts").filter(F.col("run_id") == result.run_id).select("accession_number")
-            pending = start_pending.join(tried, "accession_number", "left_anti")
-            claim = materialize(backlog_ops.backlog_next_batch(pending, n).drop("rank"))
-            if claim.isEmpty():
-                break
-            round_no += 1
-            stop = stop_before_ledger_of_round == round_no
-            attempt = load_batch(store, batch_id, claim, parsed, run_ts, result.run_id, envelope_tz,
-                                 stop_before_ledger=stop)
-            if attempt is not None:
-                result.tries.append(attempt)
-            result.batches.append(batch_id)
-    finally:
-        unfinished.unpersist()
+    claims = backlog_ops.drain_rounds(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=start)), n)
+    claims = by_round(claims)
+    parsed = by_round(parsed_for_keys(t.filing_responses, claims).join(claims.select("accession_number", "round"), "accession_number"))
+    last = claims.agg(F.max("round")).first()[0]
+    for number in range(0 if last is None else last + 1):
+        claim, payloads = (rows.filter(F.col("round") == number).drop("round") for rows in (claims, parsed))
+        attempt = load_batch(store, start + number, claim, payloads, run_ts, result.run_id, envelope_tz,
+                             stop_before_ledger=stop_before_ledger_of_round == number + 1)
+        if attempt is not None:
+            result.tries.append(attempt)
+        result.batches.append(start + number)
     return result
 
 
+def by_round(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder with one partition per ``round``, and read back."""
+    path = new_store_dir(rows.sparkSession, "rounds")
+    rows.repartition("round").write.partitionBy("round").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Query entry points (spark, tables_dir) --------------------------------------
 
 

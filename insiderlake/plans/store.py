@@ -57,30 +57,12 @@ SCHEMAS = {
 }
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _finished_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(batch_id, attempt) of every attempt folder whose write finished (_SUCCESS)."""
-    if not _fs_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        for attempt in fs.listStatus(batch.getPath()):
-            sub = attempt.getPath().getName()
-            if attempt.isDirectory() and sub.startswith("attempt="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                    out.append((int(name.split("=", 1)[1]), sub.split("=", 1)[1]))
-    return sorted(out)
+def _finished_attempts(spark: SparkSession, path: str, batch: int | str = "*") -> list[tuple[int, str]]:
+    """(batch_id, attempt) of every attempt folder whose write finished (_SUCCESS), of one batch or all."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"batch_id={batch}/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [mark.getPath().getParent() for mark in found]
+    return sorted((int(f.getParent().getName().split("=", 1)[1]), f.getName().split("=", 1)[1]) for f in folders)
 
 
 def new_attempt() -> str:
@@ -146,9 +128,9 @@ class TradeStore:
         """Batch ids with at least one finished attempt."""
         return sorted({b for b, _ in _finished_attempts(self.spark, self.path(table))})
 
-    def is_complete(self, batch_id: int) -> bool:
-        """A load batch is complete once its ledger partition is written."""
-        return batch_id in self.complete_batches("ledger")
+    def is_complete(self, batch_id: int, table: str = "ledger") -> bool:
+        """A batch is complete once its last table is written: the ledger of a load, the backlog of a discovery."""
+        return bool(_finished_attempts(self.spark, self.path(table), batch_id))
 
     def next_batch_id(self) -> int:
         """One past the highest complete batch of the ledger and the backlog (streams apart)."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import brute_force as bf
 from filing_text import RUN
+from insiderlake.operators import backlog
 from insiderlake.plans import companies, discovery, landing, load, parsing
 from insiderlake.plans.common import tables
 from insiderlake.streaming import jobs as streaming
@@ -104,3 +105,13 @@ def test_feed_stream_queues_what_the_feed_job_queues(spark, sf0001):
 def test_fetch_list_scans_the_bodies_once(spark, sf0001):
     plan = landing.fetch_todo(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Request Rate Threshold Exceeded") == 1
+
+
+@pytest.mark.parametrize("n", [1, 7, 1000])
+def test_drain_rounds_take_the_oldest_first(spark, n):
+    # Made-up backlog with many equal times over several partitions.
+    queued = spark.range(0, 100, numPartitions=5).selectExpr("cast(pmod(id * 37, 101) as string) as accession_number", "id % 3 as created_at")
+    ranked = sorted((r.created_at, r.accession_number) for r in queued.collect())
+    got = {r.accession_number: r.round for r in backlog.drain_rounds(queued, n).collect()}
+    assert got == {accession: i // n for i, (_, accession) in enumerate(ranked)}
+    assert backlog.drain_rounds(queued.limit(0), n).isEmpty()
