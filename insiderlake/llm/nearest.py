@@ -1,15 +1,17 @@
 """Nearest neighbours by largest inner product, with collision-counting hashing.
 
-Vectors get one more component that makes their lengths equal, so that the
-largest inner product is the smallest distance.  Each of ``PROJECTIONS`` random
-lines holds all vectors of a segment in sorted order.  A query opens a window
-around its own place on every line and counts in how many windows each vector
-lies.  The windows widen step by step, which stands for hashing anew with wider
-buckets, until enough vectors lie in at least ``COLLISIONS`` of them; those are
-verified with their exact inner products.
+Vectors get one more component that makes their lengths equal, and queries are
+scaled to that length, so that the largest inner product is the smallest
+distance.  Each of ``PROJECTIONS`` random lines holds all vectors of an index in
+sorted order.  A query opens a window around its own place on every line and
+counts in how many windows each vector lies.  The windows widen step by step,
+which stands for hashing anew with wider buckets, until enough vectors lie in at
+least ``COLLISIONS`` of them; those are verified with their exact inner products.
 
 The vectors are cut into segments and the queries into blocks; each segment
-meets each block in a task of its own, and the best of all segments are merged.
+meets each block in a task of its own.  A segment has one index for each range of
+lengths, since a few long vectors would otherwise make all others look equally
+far away.  The best of all indexes are merged.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql.window import Window
 
 PROJECTIONS = 48
 COLLISIONS = 32
-# Vectors of a segment that are verified for a query, at least: a multiple of
-# the wanted neighbours and a share of the segment.
+# Vectors of an index that are verified for a query, at least: a multiple of
+# the wanted neighbours and a share of the index.
 VERIFIED_TIMES = 10
 VERIFIED_SHARE = 0.2
 STEPS = 16  # widths from the narrowest to the widest window
@@ -36,15 +38,28 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-class Segment:
-    """Sorted projections of the vectors of a segment."""
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, above zero also where the squares are too small for a float."""
+    return np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(np.float64).tiny)
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float):
+
+def length_ranges(vectors: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of the vectors longer than half the longest one, of those longer than a quarter, and so on."""
+    found = lengths(vectors)
+    halvings = np.floor(np.log2(found.max() / found))
+    return [np.flatnonzero(halvings == h) for h in np.unique(halvings)]
+
+
+class Index:
+    """Sorted projections of vectors of similar length."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
         lines = np.random.default_rng(11).standard_normal((PROJECTIONS, vectors.shape[1] + 1))
         self.lines = lines[:, :-1]
-        rest = np.sqrt(np.maximum(0, length**2 - (self.vectors**2).sum(axis=1)))
+        self.length = lengths(self.vectors).max()
+        rest = np.sqrt(np.maximum(0, self.length**2 - (self.vectors**2).sum(axis=1)))
         places = self.lines @ self.vectors.T + lines[:, -1:] * rest
         self.order = np.argsort(places, axis=1)
         self.places = np.take_along_axis(places, self.order, axis=1)
@@ -53,7 +68,7 @@ class Segment:
 
     def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last places of each query's windows: arrays of query, width and line."""
-        own = queries @ self.lines.T
+        own = queries * (self.length / lengths(queries))[:, None] @ self.lines.T
         low, high = (np.empty((len(queries), STEPS, PROJECTIONS), np.int64) for _ in range(2))
         for i, places in enumerate(self.places):
             low[:, :, i] = np.searchsorted(places, own[:, i, None] - self.widths)
@@ -101,8 +116,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["id"])
-    count, asking, length = rows.agg(
-        F.count("*"), F.count_if("asks"), F.sqrt(F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()
+    count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     segments, blocks = -(-count // SEGMENT_ROWS) or 1, -(-asking // QUERY_ROWS) or 1
     place = F.xxhash64("id")
     held = rows.select("id", "vector", F.pmod(place, F.lit(segments)).alias("segment"),
@@ -113,11 +127,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     def search(segment: pa.Table, block: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if segment.num_rows and block.num_rows:
-            index = Segment(segment["id"].to_numpy(), matrix(segment["vector"]), length)
-            queries = matrix(block["vector"])
-            for query_id, query, low, high in zip(block["id"].to_pylist(), queries, *index.windows(queries)):
-                ids, scores = index.search(query_id, query, low, high, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
+            own_ids, vectors, queries = segment["id"].to_numpy(), matrix(segment["vector"]), matrix(block["vector"])
+            for alike in length_ranges(vectors):
+                index = Index(own_ids[alike], vectors[alike])
+                for query_id, query, low, high in zip(block["id"].to_pylist(), queries, *index.windows(queries)):
+                    ids, scores = index.search(query_id, query, low, high, k)
+                    found.append((np.full(len(ids), query_id), ids, scores))
         parts = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
         return pa.table([pa.array(parts[0], pa.int64()), pa.array(parts[1], pa.int64()), pa.array(parts[2], pa.float64())],
                         ["query_id", "vec_id", "score"])
