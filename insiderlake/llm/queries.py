@@ -69,11 +69,13 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL.
 
-    A page's label is the one of the document with its number.
+    A page shows the document whose number ends its URL's path, and has that document's label.
     """
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
-    mined = url_rules.mine(pages.join(labels, "page_id"))
+    labels = table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    _, path = url_rules.host_and_path(F.col("url"))
+    number = F.regexp_extract(path, r"/([0-9]+)(?:\.html)?/?$", 1).try_cast("bigint")
+    mined = url_rules.mine(pages.withColumn("doc_id", number).join(labels, "doc_id"))
     return url_rules.judge(pages, PAGE_RULES, mined).select("page_id", "host", "path", "rule", "verdict")
 
 
