@@ -1,27 +1,32 @@
 """URL filter: fixed host and path rules, and association rules mined from labelled URLs.
 
-Spark's FP-growth finds combinations of URL tokens that mostly occur in URLs
-labelled as unwanted.  Rules of enough support and confidence are kept, without
-those that a shorter rule makes superfluous, and indexed by one token each; a
-URL looks up its tokens in that index and is blocked if it holds all tokens of
-a rule.  Everything runs as DataFrame expressions.
+Spark's FP-growth finds the combinations of URL tokens that are frequent among
+the URLs labelled as unwanted.  Those that seldom occur in other labelled URLs
+become rules, without those that a shorter rule makes superfluous.  Rules are
+indexed by one token each; a URL looks up its tokens in that index and is blocked
+if it holds all tokens of a rule.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A mined rule's tokens and label occur together in this share of the labelled
-# URLs.  It also bounds how many rules there can be.
-MIN_SUPPORT = 0.005
-# Share of the URLs with a rule's tokens that are labelled as unwanted.
+from insiderlake.llm.store import stored
+from insiderlake.operators.joins import bounded_broadcast
+
+# Unwanted URLs that hold a rule's tokens, at least; fewer may agree by chance.
+MIN_URLS = 20
+# The same as a share of the unwanted URLs, which bounds how many rules there can be.
+MIN_SUPPORT = 0.0001
+# Share of the labelled URLs with a rule's tokens that are unwanted.
 MIN_CONFIDENCE = 0.8
-UNWANTED = "="  # item that marks an unwanted URL; no token equals it
+MAX_BROADCAST_COMBINATIONS = 200_000
 
 
 class Rule(NamedTuple):
@@ -47,13 +52,37 @@ def tokens(url: Column) -> Column:
 
 def mine(urls: DataFrame, url_col: str = "url", unwanted_col: str = "unwanted", min_support: float = MIN_SUPPORT,
          min_confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
-    """Token combinations that mark unwanted URLs, from URLs with a boolean label (null labels take no part)."""
-    labelled = urls.where(F.col(unwanted_col).isNotNull())
-    baskets = labelled.select(F.concat(tokens(F.col(url_col)), F.when(F.col(unwanted_col), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.array_contains("consequent", UNWANTED)).select(F.array_sort("antecedent")).collect()
+    """Token combinations that mark unwanted URLs, from URLs with a boolean label (null labels take no part).
+
+    A combination occurs in at least ``MIN_URLS`` unwanted URLs and in the share ``min_support`` of them.
+    """
+    labelled = urls.where(F.col(unwanted_col).isNotNull()).select(tokens(F.col(url_col)).alias("tokens"), F.col(unwanted_col).alias("unwanted"))
+    labelled = stored(labelled, "labelled-urls")
+    count, unwanted = labelled.agg(F.count("*"), F.count_if("unwanted")).first()
+    least = max(MIN_URLS, math.ceil(min_support * unwanted))
+    if unwanted < least:
+        return []
+
+    singles = labelled.select(F.explode("tokens").alias("token"), "unwanted").groupBy("token").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad"))
+    frequent = singles.where(F.col("bad") >= least).select("token", F.col("bad") >= min_confidence * F.col("n"), F.col("n") == count).collect()
+    found = [[token] for token, marks, _ in frequent if marks]
+    # Longer combinations need neither tokens that are rules themselves nor those that every URL holds.
+    useful = [token for token, marks, everywhere in frequent if not marks and not everywhere]
+    baskets = labelled.select(F.filter("tokens", lambda t: t.isin(useful)).alias("tokens"), "unwanted")
+
+    # Half a URL less keeps the rounded share from asking for one more.
+    model = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / unwanted).fit(baskets.where("unwanted"))
+    combinations = model.freqItemsets.where(F.size("items") > 1).select("items", F.col("freq").alias("bad"))
+    combinations = stored(combinations, "url-token-combinations")
+    # Other URLs look up the combinations by the first token, which is the rarest; URLs alike in useful tokens do so once.
+    others = baskets.where("not unwanted").groupBy("tokens").agg(F.count("*").alias("n")).select("tokens", "n", F.explode("tokens").alias("token"))
+    held = (F.col("token") == F.col("items")[0]) & (F.size(F.array_except("items", "tokens")) == 0)
+    clean = others.join(bounded_broadcast(combinations, MAX_BROADCAST_COMBINATIONS), held).groupBy("items").agg(F.sum("n").alias("clean"))
+    sure = F.col("bad") >= min_confidence * (F.col("bad") + F.coalesce("clean", F.lit(0)))
+    found += [items for (items,) in combinations.join(clean, "items", "left").where(sure).select(F.array_sort("items")).collect()]
+
     rules: list[list[str]] = []
-    for (rule,) in sorted(found, key=lambda row: (len(row[0]), row[0])):
+    for rule in sorted(found, key=lambda rule: (len(rule), rule)):
         if not any(set(shorter) <= set(rule) for shorter in rules):
             rules.append(rule)
     return rules
