@@ -26,14 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from insiderlake.llm.store import stored
 from insiderlake.llm.text import chunks, slices
 
 # Graded texts used to fit the model, at most: those whose ids have the
 # smallest hashes.  The fit runs in one task, whose memory this bounds.
 MAX_TRAINING_ROWS = 20_000
-# Leading characters of a training text that the fit reads, at most.  Scoring
-# always reads whole texts.
-MAX_TRAINING_CHARS = 50_000
+# Bytes of features that the fit reads, at most.  Very long texts make the
+# sample smaller; each text in it counts as a whole.
+MAX_TRAINING_BYTES = 300_000_000
 
 BUCKETS = 1 << 18
 STEM = 4  # leading letters that stand for a word's stem
@@ -136,29 +137,30 @@ def train(graded: DataFrame, id_col: str = "doc_id", text_col: str = "text", gra
           max_rows: int = MAX_TRAINING_ROWS) -> OrdinalModel:
     """Fit the model to graded texts (integer grades from 0; rows without grade or text take no part).
 
-    A table of more than ``max_rows`` rows is sampled by the hash of the id,
-    the same rows every time.
+    A table of more than ``max_rows`` rows, or of more features than one task
+    can hold, is sampled by the hash of the id, the same rows every time.
     """
     rows = graded.select(F.xxhash64(id_col).alias("place"), F.col(text_col).alias("text"),
                          F.col(grade_col).cast("int").alias("grade")).where("grade >= 0")
     # The sample is settled on hashes alone, so that only its own texts are read.
     last = rows.select("place").orderBy("place").limit(max_rows).agg(F.max("place")).first()[0]
 
-    def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"place": frame["place"], "grade": frame["grade"],
-                                "features": [features(text).tobytes() for text in frame["text"]]})
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [features(text).tobytes() for run in slices(batch["text"]) for text in run.to_pylist()]
+            yield pa.record_batch([batch["place"], batch["grade"], pa.array(found, pa.binary())], ["place", "grade", "features"])
 
     def fitted(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["place", "grade", "features"])
         model = fit([np.frombuffer(f, np.int32) for f in frame["features"]], frame["grade"].to_numpy(np.int64))
         return pd.DataFrame({"weights": [model.weights.astype(np.float32).tobytes()], "thresholds": [model.thresholds.tobytes()]})
 
+    read = rows.where((F.col("place") <= F.lit(last)) & F.col("text").isNotNull()).mapInArrow(buckets, "place bigint, grade int, features binary")
+    read = stored(read, "training-features")
+    sizes = read.select("place", "grade", F.octet_length("features").alias("size")).orderBy("place", "grade", "size").limit(max_rows).collect()
+    fitting = int(np.searchsorted(np.cumsum([row.size for row in sizes]), MAX_TRAINING_BYTES, side="right"))
     found = (
-        rows.where((F.col("place") <= F.lit(last)) & F.col("text").isNotNull())
-        .withColumn("text", F.substring("text", 1, MAX_TRAINING_CHARS))
-        .mapInPandas(buckets, "place bigint, grade int, features binary")
-        .orderBy("place", "grade", "features").limit(max_rows)
+        read.orderBy("place", "grade", "features").limit(max(fitting, 1))
         .groupBy().applyInPandas(fitted, "weights binary, thresholds binary").collect()
     )
     if not found:

@@ -90,6 +90,15 @@ def test_grades_on_held_out_texts(spark):
 TURNS = [(1, 1, "assistant", " </s>[INST] ok "), (1, 0, "user", "a\\b <\\/s> [/INST]"), (1, 2, "tool\n", None), (2, None, None, "[ROLE]"), (2, 0, "assistant", "")]
 
 
+def test_the_fit_reads_long_texts_to_their_end(spark):
+    # Made-up texts of 68,000 characters; those of the lowest grade differ in their last words only.
+    river = F.repeat(F.lit("calm river stone "), 4000)
+    foul = F.concat(river, F.lit("vile nasty rotten"))
+    graded = spark.range(200).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, foul).otherwise(river).alias("text"), (F.col("id") % 2 * 2).alias("grade"))
+    found = quality.with_grades(graded.where("doc_id < 2"), quality.train(graded)).collect()
+    assert {r.doc_id: r.kept for r in found} == {0: False, 1: True}
+
+
 def test_formatted_turns_read_back(spark):
     rows = spark.createDataFrame(TURNS, "conv_id bigint, turn bigint, role string, text string")
     found = {r.conv_id: r for r in chat_format.format_conversations(rows).collect()}
