@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insiderlake.llm import bpe, decontamination, near_duplicates, nearest, quality, sharding, unigram, url_rules
+from insiderlake.llm import bpe, decontamination, near_duplicates, nearest, quality, repeats, sharding, unigram, url_rules
 from insiderlake.llm.url_rules import Rule
 from insiderlake.sources.tables import table_path
 
@@ -88,3 +88,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many repeat 50 or more words of an earlier document, and a digest of the rest."""
+    left = repeats.remove_repeats(table(spark, tables_dir, "documents"), kind="sha256")
+    return left.withColumnRenamed("sha256", "kept_sha256")
