@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from insiderlake.functions.columns import utc_date
+from insiderlake.functions.columns import OK, utc_date
 
 FEED_PAGE_SIZE = 100
 
@@ -43,6 +43,23 @@ def discovery_totals(stats: DataFrame) -> DataFrame:
     )
 
 
+def history_gaps(ciks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Companies of ``ciks`` without a readable history: why, how often it was fetched, and when last.
+
+    The reason is the outcome of the latest fetch ('unreadable' if it was ok),
+    or 'never_fetched'.  See ``sources.submissions.history_fetches``.
+    """
+    per_company = fetches.groupBy("cik").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("outcome", F.struct("fetched_at", "fetch_id")).alias("outcome"),
+        F.max("readable").alias("readable"),
+    )
+    reason = F.when(F.col("outcome") == OK, F.lit("unreadable")).otherwise(F.coalesce("outcome", F.lit("never_fetched")))
+    return ciks.select("cik").join(per_company, "cik", "left").where(~F.coalesce("readable", F.lit(False))).select(
+        "cik", reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_fetched_at")
+
+
 def feed_history_reconcile(feed_refs: DataFrame, history_refs: DataFrame) -> DataFrame:
     """Per accession found by either source: which found it and the feed's CIKs."""
     feed = feed_refs.groupBy("accession_number").agg(F.array_sort(F.collect_set("cik")).alias("feed_ciks"))

@@ -18,7 +18,7 @@ from insiderlake.operators.backlog import PENDING
 from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.discovery import REFERENCE_COLUMNS
 from insiderlake.plans.load import LoadResult, run_load
-from insiderlake.plans.store import SCHEMAS, TradeStore
+from insiderlake.plans.store import TradeStore
 from insiderlake.session import new_store_dir, shared_root
 from insiderlake.sources import feed, submissions
 from insiderlake.sources.tables import Tables
@@ -50,11 +50,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, run_ts: datetime | None =
     t = tables(spark, tables_dir)
     shared_root(spark)
     run_ts = as_of(run_ts, t.filing_responses)
-    empty_ledger = spark.createDataFrame([], SCHEMAS["ledger"])
-    empty_trades = spark.createDataFrame([], SCHEMAS["trades"])
-    store = TradeStore(
-        spark, store_root or new_store_dir(spark, "backfill"), backfill_backlog(t, run_ts), empty_ledger, empty_trades
-    )
+    store = TradeStore.empty(spark, store_root or new_store_dir(spark, "backfill"), backfill_backlog(t, run_ts))
     return run_load(spark, tables_dir, run_ts, store=store)
 
 

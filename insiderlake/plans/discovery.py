@@ -17,8 +17,8 @@ from insiderlake.operators import backlog as backlog_ops
 from insiderlake.operators import companies, discovery
 from insiderlake.operators.joins import bounded_broadcast
 from insiderlake.plans.common import as_of, directory, tables
-from insiderlake.plans.store import TradeStore
-from insiderlake.session import materialize, new_store_dir, shared_root
+from insiderlake.plans.store import TradeStore, new_attempt
+from insiderlake.session import keep, materialize, new_store_dir, shared_root
 from insiderlake.sources import feed, submissions
 from insiderlake.sources.responses import triage
 from insiderlake.sources.tables import Tables
@@ -39,7 +39,7 @@ class DiscoveryResult:
         )
 
     def report(self, table: str) -> DataFrame:
-        """What this run stored in ``stats``, ``totals`` or ``triage``."""
+        """What this run stored in ``stats``, ``totals``, ``triage`` or ``gaps``."""
         return self.store.read(table).filter(F.col("batch_id") == self.batch_id).drop("batch_id", "attempt")
 
 
@@ -52,26 +52,29 @@ def history_references(t: Tables, ciks: DataFrame | None = None) -> DataFrame:
 
 
 def enqueue(store: TradeStore, references: DataFrame, run_ts: datetime, triaged: DataFrame,
-            ciks: DataFrame | None = None) -> DiscoveryResult:
+            ciks: DataFrame | None = None, gaps: DataFrame | None = None) -> DiscoveryResult:
     """Append new backlog rows for ``references`` as the next store batch.
 
-    The run's report is stored with it: how many of the ``triaged`` responses
-    had which outcome and, given the companies asked for, what each one added.
+    The run's report is committed with them: how many of the ``triaged``
+    responses had which outcome and, given the companies asked for, what each
+    one added and which of them had no readable history.
     """
-    batch_id = store.next_batch_id()
+    batch_id, attempt = store.next_batch_id(), new_attempt()
     if ciks is not None:
         references = materialize(references)  # read again for the counts
-    added = backlog_ops.backlog_enqueue(references, store.backlog(), store.ledger(), run_ts)
-    attempt = store.write("backlog", batch_id, added)
+    added = materialize(backlog_ops.backlog_enqueue(references, store.backlog(), store.ledger(), run_ts))
     outcomes = triaged.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("responses"))
     store.write("triage", batch_id, outcomes, attempt)
-    result = DiscoveryResult(store, batch_id, 0)
-    written = result.rows()
     if ciks is not None:
-        store.write("stats", batch_id, discovery.discovery_stats(ciks, references, written), attempt)
-        store.write("totals", batch_id, discovery.discovery_totals(result.report("stats")), attempt)
-    result.added = written.count()
-    return result
+        stats = keep(discovery.discovery_stats(ciks, references, added))
+        store.write("stats", batch_id, stats, attempt)
+        store.write("totals", batch_id, discovery.discovery_totals(stats), attempt)
+        stats.unpersist()
+    if gaps is not None:
+        store.write("gaps", batch_id, gaps, attempt)
+    store.write("backlog", batch_id, added, attempt)
+    store.commit(batch_id, attempt)
+    return DiscoveryResult(store, batch_id, added.count())
 
 
 def _store(spark: SparkSession, t: Tables, name: str) -> TradeStore:
@@ -87,7 +90,8 @@ def run_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime | None
     run_ts = as_of(run_ts, t.directory_responses, t.submission_responses)
     ciks = materialize(companies.company_ciks(directory(t)).select("cik"))
     triaged = triage(t.directory_responses, "directory").unionByName(triage(t.submission_responses, "submissions"))
-    return enqueue(store, history_references(t, ciks), run_ts, triaged, ciks)
+    gaps = discovery.history_gaps(ciks, submissions.history_fetches(t.submission_responses))
+    return enqueue(store, history_references(t, ciks), run_ts, triaged, ciks, gaps)
 
 
 def run_feed_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
@@ -179,3 +183,8 @@ def discovery_totals(spark: SparkSession, tables_dir: str, run_ts: datetime | No
 def feed_discovery(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Whole feed job; returns the backlog rows it added."""
     return run_feed_discovery(spark, tables_dir, run_ts).rows()
+
+
+def history_gaps(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Companies whose filings a discovery run could not see, with the reason, as stored with the run."""
+    return run_discovery(spark, tables_dir, run_ts).report("gaps")

@@ -10,8 +10,8 @@ One load batch, in order:
    writes below reuse them and a lost executor never forces a re-parse.
 3. Validate each filing from those rows (no further exchange).
 4. Write trades of 'loaded' filings, then attempts (outcome and reasons of
-   every claimed filing) and the quarantine of rejected ones, and the ledger
-   partition last ('loaded' and 'empty' filings).
+   every claimed filing) and new entries of the quarantine, then the ledger
+   partition ('loaded' and 'empty' filings), and commit.
 
 See ``plans.store`` for why this write order makes reruns and replays safe.
 """
@@ -51,11 +51,8 @@ class LoadResult:
     tries: list[str] = field(default_factory=list)
 
     def trades(self) -> DataFrame:
-        """Trade rows of this run's batches that the ledger committed."""
-        ledger = self.store.read("ledger").filter(F.col("batch_id").isin(self.batches))
-        trades = self.store.read("trades").filter(F.col("batch_id").isin(self.batches))
-        keys = ledger.select("accession_number", "batch_id", "attempt")
-        return trades.join(keys, ["accession_number", "batch_id", "attempt"], "left_semi").select(*TRADES_COLUMNS)
+        """Trade rows of this run's batches."""
+        return self.store.read("trades").filter(F.col("batch_id").isin(self.batches)).select(*TRADES_COLUMNS)
 
     def ledger_rows(self) -> DataFrame:
         return self.store.read("ledger").filter(F.col("batch_id").isin(self.batches)).select(
@@ -68,17 +65,24 @@ class LoadResult:
 
     def outcome_counts(self) -> DataFrame:
         """Filings and trades per outcome of this run's attempts (the run report)."""
-        return self.attempts().groupBy("outcome").agg(
-            F.count(F.lit(1)).alias("filings"), F.sum("n_trades").cast("bigint").alias("trades")
-        )
+        return outcome_counts(self.attempts())
+
+
+def outcome_counts(attempts: DataFrame) -> DataFrame:
+    """Filings and trades per outcome."""
+    return attempts.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("filings"), F.sum("n_trades").cast("bigint").alias("trades")
+    )
 
 
 def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataFrame, run_ts: datetime,
-               run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False) -> str | None:
+               run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False, report: bool = False,
+               finished: bool = False) -> str | None:
     """Load the claimed backlog rows as batch ``batch_id``.
 
     Returns the attempt id of this try, or None when the batch is already
-    complete.  All four writes of the try share that attempt id.
+    complete.  With ``report`` the counts per outcome are stored as well.
+    ``finished`` filings are in the ledger already, which then stays as it is.
     """
     if store.is_complete(batch_id):
         return None
@@ -100,13 +104,19 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     written = validated.withColumn("n_trades", F.when(F.col("outcome") == LOADED, F.col("n_trades")).otherwise(0))
     attempts = written.unionByName(waiting).withColumn("run_id", F.lit(run_id))
     store.write("attempts", batch_id, attempts, attempt)
-    store.write("quarantine", batch_id, filing_rejections(validated, groups), attempt)
+    if report:
+        store.write("outcomes", batch_id, outcome_counts(attempts), attempt)
+    rejections = filing_rejections(validated, groups)
+    known = store.quarantine().select("accession_number", "reason")
+    store.write("quarantine", batch_id, rejections.join(known, ["accession_number", "reason"], "left_anti"), attempt)
     if stop_before_ledger:
         raise LoadInterrupted(f"stopped before the ledger write of batch {batch_id}")
-    done = validated.filter(F.col("outcome").isin(LOADED, EMPTY)).select(
-        "accession_number", F.lit(run_ts).cast("timestamp").alias("processed_at")
-    )
-    store.write("ledger", batch_id, done, attempt)
+    if not finished:
+        done = validated.filter(F.col("outcome").isin(LOADED, EMPTY)).select(
+            "accession_number", F.lit(run_ts).cast("timestamp").alias("processed_at")
+        )
+        store.write("ledger", batch_id, done, attempt)
+    store.commit(batch_id, attempt)
     validated.unpersist()
     return attempt
 
@@ -124,10 +134,10 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     # The claim feeds the key count, the payload filter, the pairing and the
     # no-payload attempts; computing its anti-join once keeps the ledger
     # scan and exchange to one.
-    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=batch_id)))
+    unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger()))
     parsed = parsed_for_keys(t.filing_responses, unfinished)
     try:
-        attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz)
+        attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz, report=True)
         if attempt is None:
             result.skipped.append(batch_id)
         else:
@@ -153,7 +163,7 @@ def run_drain(spark: SparkSession, tables_dir: str, n: int = 500, run_ts: dateti
     run_ts = as_of(run_ts, t.filing_responses)
     result = LoadResult(store, run_id or uuid.uuid4().hex, run_ts)
     start = store.next_batch_id()
-    claims = backlog_ops.drain_rounds(backlog_ops.unfinished_backlog(store.backlog(), store.ledger(but_batch=start)), n)
+    claims = backlog_ops.drain_rounds(backlog_ops.unfinished_backlog(store.backlog(), store.ledger()), n)
     claims = by_round(claims)
     parsed = by_round(parsed_for_keys(t.filing_responses, claims).join(claims.select("accession_number", "round"), "accession_number"))
     last = claims.agg(F.max("round")).first()[0]
@@ -207,9 +217,7 @@ def load_ledger(spark: SparkSession, tables_dir: str, run_ts: datetime | None =
 
 def load_stats(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Filings and trades per load outcome of one run."""
-    return load_idempotent(spark, tables_dir, run_ts).groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("filings"), F.sum("n_trades").cast("bigint").alias("trades")
-    )
+    return outcome_counts(load_idempotent(spark, tables_dir, run_ts))
 
 
 def ledger_upsert(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from insiderlake.functions.columns import utc_month
 from insiderlake.operators import documents, lines, trades, validation
 from insiderlake.plans.common import as_of, loadable_facts, tables
-from insiderlake.plans.store import TradeStore
+from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import materialize, new_store_dir, shared_root
 from insiderlake.sources.filings import parsed_filings
 
@@ -84,7 +84,9 @@ def filing_rejections(spark: SparkSession, tables_dir: str, store_root: str | No
     shared_root(spark)
     store = TradeStore.over(t, store_root or new_store_dir(spark, "quarantine"))
     batch_id = store.next_batch_id()
-    store.write("quarantine", batch_id, rejected)
+    attempt = new_attempt()
+    store.write("quarantine", batch_id, rejected, attempt)
+    store.commit(batch_id, attempt)
     return store.read("quarantine").filter(F.col("batch_id") == batch_id).drop("batch_id", "attempt")
 
 

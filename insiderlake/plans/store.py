@@ -4,27 +4,28 @@ Layout under one root folder (a path in the cluster's shared storage)::
 
     trades/batch_id=N/attempt=A/       trade rows written by load batch N
     attempts/batch_id=N/attempt=A/     outcome and reasons of every filing tried
-    quarantine/batch_id=N/attempt=A/   rejected filings with one row per reason
-    ledger/batch_id=N/attempt=A/       filings batch N finished (written last)
+    outcomes/batch_id=N/attempt=A/     filings and trades per outcome of a load run
+    quarantine/batch_id=N/attempt=A/   rejected filings with one row per reason, each once
+    ledger/batch_id=N/attempt=A/       filings batch N finished
     backlog/batch_id=N/attempt=A/      backlog rows discovery batch N added
     stats/batch_id=N/attempt=A/        per-company discovery counts
     totals/batch_id=N/attempt=A/       companies, filings found and added by a discovery run
     triage/batch_id=N/attempt=A/       outcomes of the responses a discovery run read
+    gaps/batch_id=N/attempt=A/         companies that a discovery run had no readable history of
+    commits/                           one row per finished attempt
 
 The starting state is the landed ``to_process``, ``processed_filings`` and
 ``sec_filing_transactions`` tables, read in place and never copied.
 
-Idempotence without transactions or deletes: every try of a batch writes
-into its own ``attempt`` folder, trades first and the ledger last, and a
-folder counts only once its write finished (``_SUCCESS``).  Readers take
-trades only where the ledger has the same (accession_number, batch_id,
-attempt), so a try stopped before its ledger write stays invisible; the
-rerun writes a new attempt beside it and nothing is ever overwritten or
-removed.  A batch whose ledger has a finished attempt is complete and is
-skipped on replay.  Batch jobs number their batches upwards from 1; a stream's
-micro-batches have negative ids made from the stream's own identity and epoch,
-so the two never meet, and new work is checked against every other commit.
-One writer at a time is assumed.
+Idempotence without transactions or deletes: every try of a batch writes all
+its tables into ``attempt`` folders of its own and enters itself in
+``commits`` last.  Readers join the tables with ``commits``, so a try that
+stopped half-way stays invisible; the rerun writes a new attempt beside it and
+nothing is ever overwritten or removed.  A batch with a commit is complete and
+is skipped on replay.  Batch jobs number their batches upwards from 1; a
+stream's micro-batches have negative ids made from the stream's own identity
+and epoch, so the two never meet, and new work is checked against every other
+commit.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ TRADES_SCHEMA = (
     "is_dir boolean, is_10_percent_owner boolean, trade_type string, price decimal(14,2), qty bigint, "
     "value decimal(18,2), created_at timestamp"
 )
+COMMITS = "batch_id bigint, attempt string"
 SCHEMAS = {
     "trades": TRADES_SCHEMA,
     "attempts": "accession_number string, run_id string, outcome string, n_trades int, reasons array<string>",
@@ -54,24 +56,22 @@ SCHEMAS = {
     "stats": "cik string, found bigint, added bigint",
     "totals": "ciks bigint, found bigint, added bigint",
     "triage": "kind string, outcome string, responses bigint",
+    "gaps": "cik string, reason string, attempts bigint, last_fetched_at timestamp",
+    "outcomes": "outcome string, filings bigint, trades bigint",
 }
 
 
-def _finished_attempts(spark: SparkSession, path: str, batch: int | str = "*") -> list[tuple[int, str]]:
-    """(batch_id, attempt) of every attempt folder whose write finished (_SUCCESS), of one batch or all."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"batch_id={batch}/attempt=*/_SUCCESS")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
-    folders = [mark.getPath().getParent() for mark in found]
-    return sorted((int(f.getParent().getName().split("=", 1)[1]), f.getName().split("=", 1)[1]) for f in folders)
-
-
 def new_attempt() -> str:
     """A fresh attempt id for one try of a batch."""
     return uuid.uuid4().hex
 
 
 def stream_batch_id(stream: str, epoch: int) -> int:
-    """Store batch of a stream's micro-batch: always the same for the same stream and epoch, and below 0."""
+    """Store batch of a stream's micro-batch: always the same for the same stream and epoch, and below 0.
+
+    ``stream`` is the id that Spark keeps in the stream's checkpoint, so a
+    stream that starts anew at an old path counts as another one.
+    """
     return -1 - (int.from_bytes(sha256(f"{stream}\n{epoch}".encode()).digest()[:8], "big") >> 1)
 
 
@@ -91,6 +91,12 @@ class TradeStore:
         self.base_ledger = base_ledger.select(*PROCESSED_FILINGS)
         self.base_trades = base_trades.withColumn("id", F.col("id").cast("string")).select(*SEC_FILING_TRANSACTIONS)
 
+    @classmethod
+    def empty(cls, spark: SparkSession, root: str, backlog: DataFrame | None = None) -> "TradeStore":
+        """A store that starts without a ledger and trades, and with the given backlog or none."""
+        nothing = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("backlog", "ledger", "trades")}
+        return cls(spark, root, nothing["backlog"] if backlog is None else backlog, nothing["ledger"], nothing["trades"])
+
     @classmethod
     def over(cls, t: Tables, root: str) -> "TradeStore":
         """A store starting from the state tables of a landed folder."""
@@ -102,65 +108,59 @@ class TradeStore:
             p = os.path.join(p, f"batch_id={batch_id}")
         return p if attempt is None else os.path.join(p, f"attempt={attempt}")
 
+    def _read(self, table: str, columns: str) -> DataFrame:
+        """A store folder as a table, empty while nothing was written there."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(self.path(table))
+
+    def commits(self) -> DataFrame:
+        """``batch_id`` and ``attempt`` of every finished try."""
+        return self._read("commits", COMMITS)
+
     def read(self, table: str) -> DataFrame:
-        """Finished attempts of a store table, with ``batch_id`` and ``attempt`` columns."""
-        schema = StructType.fromDDL(SCHEMAS[table] + ", batch_id bigint, attempt string")
-        finished = _finished_attempts(self.spark, self.path(table))
-        if not finished:
-            return self.spark.createDataFrame([], schema)
-        keys = [f"{b}/{a}" for b, a in finished]
-        # A partition filter: folders whose write never finished are not read.
-        return self.spark.read.schema(schema).parquet(self.path(table)).filter(
-            F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys)
-        )
-
-    def write(self, table: str, batch_id: int, df: DataFrame, attempt: str | None = None) -> str:
-        """Write one attempt folder of a batch; returns the attempt id.
+        """Rows of finished tries of a store table, with ``batch_id`` and ``attempt`` columns."""
+        return self._read(table, f"{SCHEMAS[table]}, {COMMITS}").join(self.commits(), ["batch_id", "attempt"], "left_semi")
+
+    def write(self, table: str, batch_id: int, df: DataFrame, attempt: str) -> None:
+        """Write one table of a try.
 
         The folder is new, so the write never replaces or removes anything.
         """
-        attempt = attempt or new_attempt()
         cols = StructType.fromDDL(SCHEMAS[table]).fieldNames()
         df.select(*cols).write.mode("errorifexists").parquet(self.path(table, batch_id, attempt))
-        return attempt
 
-    def complete_batches(self, table: str) -> list[int]:
-        """Batch ids with at least one finished attempt."""
-        return sorted({b for b, _ in _finished_attempts(self.spark, self.path(table))})
+    def commit(self, batch_id: int, attempt: str) -> None:
+        """Make all that a try wrote visible at once."""
+        row = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        row.write.mode("append").parquet(self.path("commits"))
 
-    def is_complete(self, batch_id: int, table: str = "ledger") -> bool:
-        """A batch is complete once its last table is written: the ledger of a load, the backlog of a discovery."""
-        return bool(_finished_attempts(self.spark, self.path(table), batch_id))
+    def is_complete(self, batch_id: int) -> bool:
+        return not self.commits().where(F.col("batch_id") == batch_id).isEmpty()
 
     def next_batch_id(self) -> int:
-        """One past the highest complete batch of the ledger and the backlog (streams apart)."""
-        done = self.complete_batches("ledger") + self.complete_batches("backlog")
-        return max([0, *done]) + 1
+        """One past the highest complete batch (streams apart)."""
+        last = self.commits().agg(F.max("batch_id")).first()[0]
+        return max(last or 0, 0) + 1
 
     # Views over base state plus store partitions ---------------------------
 
-    def ledger(self, but_batch: int | None = None) -> DataFrame:
-        """Ledger rows: the landed ledger plus those of all batches (optionally but one)."""
-        added = self.read("ledger")
-        if but_batch is not None:
-            added = added.filter(F.col("batch_id") != but_batch)
-        return self.base_ledger.unionByName(added.select(*PROCESSED_FILINGS))
+    def ledger(self) -> DataFrame:
+        """Ledger rows: the landed ledger plus those of all batches."""
+        return self.base_ledger.unionByName(self.read("ledger").select(*PROCESSED_FILINGS))
 
     def backlog(self) -> DataFrame:
         """Backlog rows: the landed backlog plus discovery partitions."""
         return self.base_backlog.unionByName(self.read("backlog").select(*TO_PROCESS))
 
     def quarantine(self) -> DataFrame:
-        """Rejected filings of tries that went on to write their ledger."""
-        tries = {f"{b}/{a}" for b, a in _finished_attempts(self.spark, self.path("ledger"))}
-        key = F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt"))
-        return self.read("quarantine").filter(key.isin(list(tries)))
+        """Rejected filings and reasons, each once."""
+        return self.read("quarantine")
 
     def committed_trades(self) -> DataFrame:
-        """Trades whose (accession, batch, attempt) also has a ledger row."""
-        ledger = self.read("ledger").select("accession_number", "batch_id", "attempt")
-        trades = self.read("trades").join(ledger, ["accession_number", "batch_id", "attempt"], "left_semi")
-        return trades.select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())
+        """Trades that finished tries wrote."""
+        return self.read("trades").select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())
 
     def all_trades(self) -> DataFrame:
         """Landed trades (ids as text) plus committed store trades."""

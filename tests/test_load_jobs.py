@@ -105,7 +105,7 @@ def arriving(sf0001):
 
 def test_stream_equals_batch_except_created_at(spark, sf0001, clean_trades, arriving):
     run = streaming.run_stream_load(spark, sf0001, source_dir=arriving)
-    assert len(run.store.complete_batches("ledger")) == 4
+    assert run.store.commits().count() == 4
     drop = ("created_at",)
     assert rows(run.store.committed_trades(), drop) == Counter(
         {k[:-1]: v for k, v in clean_trades.items()}
