@@ -8,9 +8,8 @@ Spark's built-in ``from_xml``.  Everything stays in the JVM.
 
 Schema choices follow the document layout:
 
-* The issuer, its ticker, ``reportingOwner``, the transaction tables and their
-  transactions are arrays, because a repeated element read as a struct would
-  keep only the last occurrence.
+* Elements are arrays, because a repeated element read as a single value would
+  keep only the last occurrence; where one value is meant, the first counts.
 * Amount and date leaves appear either bare (``<transactionShares>100<...``)
   or nested (``<transactionShares><value>100</value>...``); they are read as
   ``struct<value, _VALUE>`` so both forms survive, and footnote children are
@@ -36,15 +35,17 @@ TRANSACTION = (
 
 # Only the parts of ownershipDocument the jobs read (column pruning for XML).
 DOCUMENT_SCHEMA = (
-    "issuer array<struct<issuerTradingSymbol:array<string>>>,"
+    "documentType array<string>,"
+    "dateOfOriginalSubmission array<string>,"
+    "issuer array<struct<issuerCik:array<string>,issuerTradingSymbol:array<string>>>,"
     "reportingOwner array<struct<"
-    "reportingOwnerId:struct<rptOwnerName:string>,"
-    "reportingOwnerRelationship:struct<isOfficer:string,isDirector:string,"
-    "isTenPercentOwner:string,officerTitle:string>>>,"
+    "reportingOwnerId:array<struct<rptOwnerCik:array<string>,rptOwnerName:array<string>>>,"
+    "reportingOwnerRelationship:array<struct<isOfficer:array<string>,isDirector:array<string>,"
+    "isTenPercentOwner:array<string>,officerTitle:array<string>>>>>,"
     f"nonDerivativeTable array<struct<nonDerivativeTransaction:array<{TRANSACTION}>>>,"
     f"derivativeTable array<struct<derivativeTransaction:array<{TRANSACTION}>>>,"
-    "remarks string,"
-    "filingDate string,"
+    "remarks array<string>,"
+    "filingDate array<string>,"
     "_corrupt_record string"
 )
 
@@ -59,6 +60,9 @@ XML_OPTIONS = {
 _ELEMENT = r"(?s)<ownershipDocument(?:[\s>].*?</ownershipDocument\s*>|\s*/>|[\s>].*)"
 # An '&' that does not start one of XML's five entities or a character reference.
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
+# The same outside CDATA sections, where '&' is a plain character: the next
+# section's end may not come before the next section's start.
+_OUTSIDE_CDATA = r"(?!(?s:(?!<!\[CDATA\[).)*?\]\]>)"
 _ENVELOPE_TAG = "<ACCEPTANCE-DATETIME>"
 
 
@@ -74,7 +78,9 @@ def has_document(raw: Column) -> Column:
 
 def document_text(raw: Column) -> Column:
     """``raw_document`` with bare ampersands read as literal '&'; null without a document."""
-    return F.when(has_document(raw), F.regexp_replace(raw, _BARE_AMPERSAND, "&amp;"))
+    outside = F.regexp_replace(raw, _BARE_AMPERSAND + _OUTSIDE_CDATA, "&amp;")
+    escaped = F.when(raw.contains("<![CDATA["), outside).otherwise(F.regexp_replace(raw, _BARE_AMPERSAND, "&amp;"))
+    return F.when(has_document(raw), escaped)
 
 
 def parse_document(raw: Column) -> Column:
@@ -99,9 +105,27 @@ def transactions(kind: str) -> Column:
     return F.flatten(tables)
 
 
+def filed_date_text(body: Column) -> Column:
+    """Digits of the envelope's ``FILED AS OF DATE``; null without eight of them."""
+    return F.nullif(F.regexp_extract(body, r"FILED AS OF DATE:\s*([0-9]{8})", 1), F.lit(""))
+
+
+def first(*path: str, of: Column | None = None) -> Column:
+    """The first element at each step of ``path`` below ``doc`` (or below ``of``); null where there is none."""
+    at = F.col("doc") if of is None else of
+    for name in path:
+        at = F.get(at[name], 0)
+    return at
+
+
 def first_ticker() -> Column:
     """The first ticker of the first issuer of ``doc``; null without one."""
-    return F.get(F.get(F.col("doc.issuer.issuerTradingSymbol"), 0), 0)
+    return first("issuer", "issuerTradingSymbol")
+
+
+def first_owner_name() -> Column:
+    """Name of the first reporting owner of ``doc``; null without one."""
+    return first("reportingOwner", "reportingOwnerId", "rptOwnerName")
 
 
 def leaf_text(leaf: Column) -> Column:

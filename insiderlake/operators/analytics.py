@@ -78,7 +78,7 @@ def processing_latency(trades: DataFrame, ledger: DataFrame) -> DataFrame:
         "month",
         "filings",
         (F.col("total_micros").cast("double") / F.col("filings") / F.lit(1_000_000.0)).alias("mean_seconds"),
-        F.floor(F.col("max_micros") / F.lit(1_000_000)).cast("bigint").alias("max_seconds"),
+        F.expr("max_micros div 1000000").alias("max_seconds"),
     )
 
 
@@ -170,3 +170,36 @@ def issuer_monthly_activity(trades: DataFrame, ticker_lookup: DataFrame) -> Data
         F.coalesce(F.sum("buy_value"), F.lit(0)).cast("decimal(28,2)").alias("buy_value"),
         F.coalesce(F.sum("sell_value"), F.lit(0)).cast("decimal(28,2)").alias("sell_value"),
     )
+
+
+def cluster_buys(trades: DataFrame, days: int = 30, min_insiders: int = 2) -> DataFrame:
+    """Days on which at least ``min_insiders`` bought shares of a company within ``days`` days up to then.
+
+    Every purchase adds to the sums of its company from its day on and leaves
+    them ``days`` later; an insider leaves when the last purchase does, or
+    makes room for the own next purchase.  Summing these changes by company
+    and day first keeps a much traded company to one row per calendar day,
+    and a running sum over those gives all windows.
+    """
+    ticker_key = F.upper(trimmed(F.col("ticker")))
+    bought = trades.where((F.col("trade_type") == "P") & F.col("trade_date").isNotNull() & ~ticker_key.isin("", "NONE"))
+    daily = bought.groupBy(ticker_key.alias("ticker_key"), "insider_name", "trade_date").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)").alias("v"))
+    again = F.lead("trade_date").over(Window.partitionBy("ticker_key", "insider_name").orderBy("trade_date"))
+    expiry = F.date_add("trade_date", days)
+    none, no_value = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(38,2)")
+
+    def change(day, insiders, n, v, bought_then):
+        return F.struct(day.alias("trade_date"), F.lit(insiders).alias("insiders"), n.alias("n_trades"), v.alias("value"), F.lit(bought_then).alias("bought"))
+
+    changes = daily.withColumn("again", again).select("ticker_key", F.explode(F.array(
+        change(F.col("trade_date"), 1, F.col("n"), F.col("v"), True),
+        change(F.least("again", expiry), -1, none, no_value, False),
+        change(expiry, 0, -F.col("n"), (-F.col("v")).cast("decimal(38,2)"), False),
+    )).alias("c")).select("ticker_key", "c.*")
+    per_day = changes.groupBy("ticker_key", "trade_date").agg(
+        *[F.sum(c).alias(c) for c in ("insiders", "n_trades", "value")], F.max("bought").alias("bought"))
+    so_far = Window.partitionBy("ticker_key").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    windows = per_day.select("ticker_key", "trade_date", "bought", F.sum("insiders").over(so_far).cast("bigint").alias("insiders"),
+                             F.sum("n_trades").over(so_far).cast("bigint").alias("n_trades"), F.sum("value").over(so_far).cast("decimal(38,2)").alias("value"))
+    return windows.where(F.col("bought") & (F.col("insiders") >= min_insiders)).drop("bought")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import compact_wall_time, date_wall_midnight
-from insiderlake.functions.ownership import first_ticker, transactions
+from insiderlake.functions.ownership import first, first_owner_name, first_ticker, transactions
 
 SEE_REMARKS = "See Remarks"
 NO_TITLE = "No Title"
@@ -35,16 +35,12 @@ def filing_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _first_owner() -> Column:
-    return F.get(F.col("doc.reportingOwner"), 0)
-
-
 def with_header(parsed: DataFrame) -> DataFrame:
     """Add ticker, insider_name and has_header to well-formed documents."""
     return parsed.filter(F.col("well_formed")).select(
         "*",
         first_ticker().alias("ticker"),
-        _first_owner()["reportingOwnerId"]["rptOwnerName"].alias("insider_name"),
+        first_owner_name().alias("insider_name"),
     ).withColumn("has_header", F.col("ticker").isNotNull() & F.col("insider_name").isNotNull())
 
 
@@ -65,10 +61,10 @@ def role_columns() -> list[Column]:
     remarks element exists.  Parts are joined with ', '; no part gives
     'No Title'.  An empty officer title is kept as an empty part.
     """
-    rel = _first_owner()["reportingOwnerRelationship"]
-    officer, director, ten = _flag(rel["isOfficer"]), _flag(rel["isDirector"]), _flag(rel["isTenPercentOwner"])
-    raw = F.coalesce(rel["officerTitle"], F.lit(SEE_REMARKS))
-    remarks = F.col("doc.remarks")
+    relationship = first("reportingOwner", "reportingOwnerRelationship")
+    officer, director, ten = (_flag(first(name, of=relationship)) for name in ("isOfficer", "isDirector", "isTenPercentOwner"))
+    raw = F.coalesce(first("officerTitle", of=relationship), F.lit(SEE_REMARKS))
+    remarks = first("remarks")
     officer_title = F.when(raw.contains(SEE_REMARKS) & remarks.isNotNull(), remarks).otherwise(raw)
     parts = F.array_compact(
         F.array(
@@ -102,7 +98,7 @@ def multi_owner_filings(parsed: DataFrame) -> DataFrame:
             "accession_number",
             F.size(owners).cast("int").alias("n_owners"),
             F.col("insider_name").alias("first_owner"),
-            F.array_compact(F.transform(later, lambda o: o["reportingOwnerId"]["rptOwnerName"])).alias(
+            F.array_compact(F.transform(later, lambda o: first("reportingOwnerId", "rptOwnerName", of=o))).alias(
                 "other_owners"
             ),
         )
@@ -118,7 +114,7 @@ def timestamp_columns(envelope_tz: str = "UTC") -> list[Column]:
     """
     env = F.col("envelope")
     env_ts = compact_wall_time(env, envelope_tz)
-    fdate = F.col("doc.filingDate")
+    fdate = first("filingDate")
     fdate_ts = date_wall_midnight(fdate, envelope_tz)
     filing_dt = (
         F.when(env.isNotNull(), env_ts)

@@ -15,7 +15,7 @@ from insiderlake.functions.columns import leading_iso_date
 from insiderlake.functions.ownership import leaf_text, transactions
 
 _INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?[0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Amounts beyond the working types count as these, which every range check rejects.
 _MOST_SHARES = "9" * 30
 _MOST_PRICE = "9" * 18

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import exact_cents_ratio, round_cents
-from insiderlake.functions.ownership import first_ticker
+from insiderlake.functions.ownership import first_owner_name, first_ticker
 from insiderlake.operators.documents import role_columns, timestamp_columns
 from insiderlake.operators.lines import raw_lines, typed_lines
 
@@ -63,7 +63,7 @@ def filing_facts(loadable: DataFrame, envelope_tz: str = "UTC") -> DataFrame:
         "well_formed",
         "doc",
         first_ticker().alias("ticker"),
-        F.get(F.col("doc.reportingOwner"), 0)["reportingOwnerId"]["rptOwnerName"].alias("insider_name"),
+        first_owner_name().alias("insider_name"),
         *role_columns(),
         *timestamp_columns(envelope_tz),
     ).withColumn(

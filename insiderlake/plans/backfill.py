@@ -24,7 +24,7 @@ from insiderlake.sources import feed, submissions
 from insiderlake.sources.tables import Tables
 
 
-def backfill_backlog(t: Tables, run_ts: datetime) -> DataFrame:
+def known_filings(t: Tables, run_ts: datetime) -> DataFrame:
     """Backlog rows plus one row per accession known only from discovery."""
     queued = t.to_process.dropDuplicates(["accession_number"])
     refs = submissions.submission_filings(t.submission_responses).select(*REFERENCE_COLUMNS).unionByName(
@@ -50,7 +50,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, run_ts: datetime | None =
     t = tables(spark, tables_dir)
     shared_root(spark)
     run_ts = as_of(run_ts, t.filing_responses)
-    store = TradeStore.empty(spark, store_root or new_store_dir(spark, "backfill"), backfill_backlog(t, run_ts))
+    store = TradeStore.empty(spark, store_root or new_store_dir(spark, "backfill"), known_filings(t, run_ts))
     return run_load(spark, tables_dir, run_ts, store=store)
 
 

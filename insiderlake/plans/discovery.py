@@ -20,7 +20,7 @@ from insiderlake.plans.common import as_of, directory, tables
 from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import keep, materialize, new_store_dir, shared_root
 from insiderlake.sources import feed, submissions
-from insiderlake.sources.responses import triage
+from insiderlake.sources.responses import response_counts, triage
 from insiderlake.sources.tables import Tables
 
 REFERENCE_COLUMNS = ["cik", "accession_number", "acceptance_datetime"]
@@ -63,8 +63,7 @@ def enqueue(store: TradeStore, references: DataFrame, run_ts: datetime, triaged:
     if ciks is not None:
         references = materialize(references)  # read again for the counts
     added = materialize(backlog_ops.backlog_enqueue(references, store.backlog(), store.ledger(), run_ts))
-    outcomes = triaged.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("responses"))
-    store.write("triage", batch_id, outcomes, attempt)
+    store.write("triage", batch_id, response_counts(triaged), attempt)
     if ciks is not None:
         stats = keep(discovery.discovery_stats(ciks, references, added))
         store.write("stats", batch_id, stats, attempt)

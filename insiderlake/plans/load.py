@@ -32,6 +32,7 @@ from insiderlake.plans.common import as_of, tables
 from insiderlake.plans.store import TradeStore, new_attempt
 from insiderlake.session import keep, materialize, new_store_dir, shared_root
 from insiderlake.sources.filings import parsed_for_keys
+from insiderlake.sources.responses import response_counts
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
 NO_PAYLOAD, ALREADY_DONE = "no_payload", "already_done"
@@ -77,11 +78,12 @@ def outcome_counts(attempts: DataFrame) -> DataFrame:
 
 def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataFrame, run_ts: datetime,
                run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False, report: bool = False,
-               finished: bool = False) -> str | None:
+               finished: bool = False, triaged: DataFrame | None = None) -> str | None:
     """Load the claimed backlog rows as batch ``batch_id``.
 
     Returns the attempt id of this try, or None when the batch is already
-    complete.  With ``report`` the counts per outcome are stored as well.
+    complete.  With ``report`` the counts per outcome are stored as well, and
+    so are those of ``triaged`` responses.
     ``finished`` filings are in the ledger already, which then stays as it is.
     """
     if store.is_complete(batch_id):
@@ -106,6 +108,8 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     store.write("attempts", batch_id, attempts, attempt)
     if report:
         store.write("outcomes", batch_id, outcome_counts(attempts), attempt)
+    if triaged is not None:
+        store.write("triage", batch_id, response_counts(triaged), attempt)
     rejections = filing_rejections(validated, groups)
     known = store.quarantine().select("accession_number", "reason")
     store.write("quarantine", batch_id, rejections.join(known, ["accession_number", "reason"], "left_anti"), attempt)
@@ -123,7 +127,7 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
 
 def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, store_root: str | None = None,
              batch_id: int | None = None, envelope_tz: str = "UTC", store: TradeStore | None = None,
-             run_id: str | None = None) -> LoadResult:
+             run_id: str | None = None, triaged: DataFrame | None = None) -> LoadResult:
     """One load batch over every unfinished backlog filing."""
     t = tables(spark, tables_dir)
     shared_root(spark)
@@ -137,7 +141,8 @@ def run_load(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
     unfinished = keep(backlog_ops.unfinished_backlog(store.backlog(), store.ledger()))
     parsed = parsed_for_keys(t.filing_responses, unfinished)
     try:
-        attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz, report=True)
+        attempt = load_batch(store, batch_id, unfinished, parsed, run_ts, result.run_id, envelope_tz, report=True,
+                             triaged=triaged)
         if attempt is None:
             result.skipped.append(batch_id)
         else:

@@ -36,7 +36,7 @@ def processing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_insiders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct insiders per ticker (HyperLogLog++)."""
+    """Distinct insiders per ticker."""
     return analytics.approx_distinct_insiders(_committed(spark, tables_dir))
 
 
@@ -74,3 +74,8 @@ def issuer_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     committed = analytics.committed_trades(t.sec_filing_transactions, t.processed_filings)
     return analytics.issuer_monthly_activity(committed, companies.ticker_to_cik(directory(t)))
+
+
+def cluster_buys(spark: SparkSession, tables_dir: str, days: int = 30, min_insiders: int = 2) -> DataFrame:
+    """Companies whose shares several insiders bought within a short time."""
+    return analytics.cluster_buys(_committed(spark, tables_dir), days, min_insiders)

@@ -11,17 +11,19 @@ kept to match ``latest_ok_payloads``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.ownership import envelope_time_text, has_document, parse_document, raw_document
+from insiderlake.operators.joins import with_possible_match
 from insiderlake.sources.responses import first_per_accession, usable_payloads
 
 PARSED_COLUMNS = ["envelope", "has_document", "doc"]
 
 
-def parse_fetches(usable: DataFrame) -> DataFrame:
-    """Narrow step: each usable fetch -> envelope text, document flag, parsed document."""
+def parse_fetches(usable: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:
+    """Narrow step: each usable fetch -> envelope text, document flag, parsed document, and further ``facts`` of its body."""
+    facts = facts or {}
     raw = usable.select(
         "accession_number",
         "cik",
@@ -29,6 +31,7 @@ def parse_fetches(usable: DataFrame) -> DataFrame:
         "fetched_at",
         envelope_time_text(F.col("body")).alias("envelope"),
         raw_document(F.col("body")).alias("raw"),
+        *[fact.alias(name) for name, fact in facts.items()],
     )
     return raw.select(
         "accession_number",
@@ -38,17 +41,18 @@ def parse_fetches(usable: DataFrame) -> DataFrame:
         "envelope",
         has_document(F.col("raw")).alias("has_document"),
         parse_document(F.col("raw")).alias("doc"),
+        *facts,
     )
 
 
-def first_parses(usable: DataFrame) -> DataFrame:
+def first_parses(usable: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:
     """Parse usable fetches and keep the first per accession, with well-formedness.
 
     Columns: accession_number, cik (of the chosen fetch), fetch_id,
-    fetched_at, envelope, has_document, well_formed, doc.  ``well_formed``
+    fetched_at, envelope, has_document, well_formed, doc, ``facts``.  ``well_formed``
     is null without a document; ``doc`` is null unless well formed.
     """
-    parsed = first_per_accession(parse_fetches(usable), PARSED_COLUMNS)
+    parsed = first_per_accession(parse_fetches(usable, facts), [*PARSED_COLUMNS, *(facts or {})])
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return parsed.select(
         "accession_number",
@@ -59,19 +63,21 @@ def first_parses(usable: DataFrame) -> DataFrame:
         "has_document",
         F.when(F.col("has_document"), ok).alias("well_formed"),
         F.when(F.col("has_document") & ok, F.col("doc")).alias("doc"),
+        *(facts or {}),
     )
 
 
-def parsed_filings(filing_responses: DataFrame) -> DataFrame:
+def parsed_filings(filing_responses: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:
     """One parsed row per accession that has a usable payload (see ``first_parses``)."""
-    return first_parses(usable_payloads(filing_responses))
+    return first_parses(usable_payloads(filing_responses), facts)
 
 
 def parsed_for_keys(filing_responses: DataFrame, keys: DataFrame) -> DataFrame:
-    """Parsed first usable payload of every accession in ``keys``.
+    """Parsed first usable payload of every accession in ``keys``, and of a few others.
 
-    Payloads are matched with the keys before they are parsed, so finished
-    filings are never parsed; Spark chooses how to join.
+    Finished filings are filtered out where their payloads are read, so they
+    are not parsed and no payload is shuffled.  The filter lets a few pass;
+    callers join the parsed rows with ``keys``, which drops those.
     """
-    usable = usable_payloads(filing_responses)
-    return first_parses(usable.join(keys.select("accession_number"), "accession_number", "left_semi"))
+    usable = with_possible_match(usable_payloads(filing_responses), keys, "accession_number")
+    return first_parses(usable.where("possible"))

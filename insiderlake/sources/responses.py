@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlake.functions.columns import OK, is_usable, response_outcome
+from insiderlake.operators.joins import with_possible_match
 
 # kind label and the column that names what a fetch was for.
 KINDS = {
@@ -35,6 +36,11 @@ def triage(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def response_counts(triaged: DataFrame) -> DataFrame:
+    """Number of responses per kind and outcome."""
+    return triaged.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+
+
 def filing_fetches(filing_responses: DataFrame) -> DataFrame:
     """One row per distinct filing fetch: its outcome and whether its body is usable.
 
@@ -70,5 +76,13 @@ def first_per_accession(df: DataFrame, payload_cols: list[str]) -> DataFrame:
 
 
 def latest_ok_payloads(filing_responses: DataFrame) -> DataFrame:
-    """One usable landed payload per filing accession: the first usable fetch."""
-    return first_per_accession(usable_payloads(filing_responses), ["body"])
+    """One usable landed payload per filing accession: the first usable fetch.
+
+    Most accessions have one usable row, which is passed on where it is read.
+    Only the bodies of accessions with several are shuffled and compared.
+    """
+    usable = usable_payloads(filing_responses)
+    repeated = usable.groupBy("accession_number").count().where("count > 1")
+    judged = with_possible_match(usable, repeated, "accession_number")
+    first = first_per_accession(judged.where("possible"), ["body"])
+    return first.unionByName(judged.where("not possible").select(first.columns))

@@ -49,6 +49,7 @@ SCHEMAS = {
     "submission_responses": SUBMISSION_RESPONSES,
     "feed_responses": FEED_RESPONSES,
     "filing_responses": FILING_RESPONSES,
+    "amendment_responses": FILING_RESPONSES,
     "to_process": TO_PROCESS,
     "processed_filings": PROCESSED_FILINGS,
     "sec_filing_transactions": SEC_FILING_TRANSACTIONS,
@@ -109,6 +110,10 @@ class Tables:
     def filing_responses(self) -> DataFrame:
         return self.read("filing_responses")
 
+    @property
+    def amendment_responses(self) -> DataFrame:
+        return self.read("amendment_responses")
+
     @property
     def to_process(self) -> DataFrame:
         return self.read("to_process")
