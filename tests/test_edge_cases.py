@@ -188,3 +188,22 @@ def test_repeated_tables_and_tickers(spark):
     body = body.replace("</issuerTradingSymbol>", "</issuerTradingSymbol><issuerTradingSymbol>OTHER</issuerTradingSymbol>")
     r = one(run(spark, {"a1": body})[0])
     assert (r.qty, r.ticker) == (-7, "EXA")
+
+
+def test_of_repeated_single_elements_the_first_counts(spark):
+    own = owner(officer="1", title="See Remarks</officerTitle><officerTitle>Later Title").replace("<isOfficer>1", "<isOfficer>1</isOfficer><isOfficer>0")
+    body = filing(lines=[txn()], owners=[own], remarks="First</remarks><remarks>Second", envelope=None, filing_date="2024-01-02</filingDate><filingDate>2024-05-06")
+    r = one(run(spark, {"a1": body})[0])
+    assert (r.title, r.filing_datetime) == ("First", dt.datetime(2024, 1, 2))
+
+
+def test_ampersands_in_character_data(spark):
+    names = {"a1": "<![CDATA[A & B]]> & C &amp; D", "a2": "A & <![CDATA[B]]>", "a3": "<![CDATA[x]]> A & B <![CDATA[&amp;]]>"}
+    combined = run(spark, {a: filing(lines=[txn()], owners=[owner(name=name)]) for a, name in names.items()})[0]
+    assert {r.accession_number: r.insider_name for r in combined} == {"a1": "A & B & C & D", "a2": "A & B", "a3": "x A & B &amp;"}
+
+
+def test_prices_with_a_final_dot(spark):
+    combined, checked, _ = run(spark, {"a1": filing(lines=[txn(price="5.")]), "a2": filing(lines=[txn(price="10000000000000000000.")])})
+    assert {r.accession_number: r.price for r in combined}["a1"] == Decimal("5.00")
+    assert (checked["a1"].outcome, checked["a2"].reasons) == ("loaded", ["price_range", "value_range"])

@@ -62,3 +62,26 @@ def test_directory_lookups_are_broadcast_after_a_count(spark, sf0001):
     assert "BroadcastHashJoin" in text
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
     assert not any(k.startswith("_ticker_key#") for k in keys)
+
+
+def shuffled_columns(plan) -> set[str]:
+    """Names of all columns that the plan shuffles."""
+    found = set()
+    if plan.nodeName() == "Exchange":
+        found = {plan.output().apply(i).name() for i in range(plan.output().size())}
+    return found.union(*(shuffled_columns(plan.children().apply(i)) for i in range(plan.children().size())))
+
+
+@pytest.mark.parametrize("query", [parsing.combine_trades, parsing.validate_filings], ids=lambda q: q.__name__)
+def test_payloads_are_parsed_where_they_are_read(spark, sf0001, query):
+    # As with a backlog too large to broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        columns = shuffled_columns(query(spark, sf0001)._jdf.queryExecution().executedPlan())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "accession_number" in columns and "body" not in columns

@@ -10,6 +10,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from insiderlake.operators import analytics
 from insiderlake.plans import backfill, load, parsing, reports
 
 RUN = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -90,3 +91,11 @@ def test_timestamps_follow_the_fallback_order(spark, folder):
             assert (r.filing_datetime is None) == (not r.time_valid)
         elif r.time_valid and r.filing_datetime != r.acceptance_datetime:
             assert r.filing_datetime.time() == dt.time(0, 0)
+
+
+def test_greatest_latency_loses_its_fraction_toward_zero(spark):
+    # A made-up clock that runs behind: the filing is loaded half a second before it is accepted.
+    trades = spark.createDataFrame([("a", dt.datetime(2024, 1, 1, 0, 0, 1))], "accession_number string, acceptance_datetime timestamp")
+    ledger = spark.createDataFrame([("a", dt.datetime(2024, 1, 1, 0, 0, 0, 500_000))], "accession_number string, processed_at timestamp")
+    row = analytics.processing_latency(trades, ledger).first()
+    assert (row.mean_seconds, row.max_seconds) == (-0.5, 0)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from filing_text import RUN
-from insiderlake.plans import discovery, load
+from insiderlake.plans import discovery, initial, load
 from insiderlake.plans.common import tables
 from insiderlake.plans.store import TradeStore
 from insiderlake.session import new_store_dir
@@ -31,7 +34,7 @@ def test_stream_after_stopped_drain_and_batch_load(spark, sf0001, store):
     assert sorted(r.id for r in load.load_filings(spark, sf0001, RUN).select("id").collect()) == ids
     load.run_load(spark, sf0001, RUN, store=store)
     assert trade_ids(store) == ids
-    assert store.quarantine().groupBy("accession_number", "reason", "batch_id").count().where("count > 1").isEmpty()
+    assert store.quarantine().groupBy("accession_number", "reason").count().where("count > 1").isEmpty()
 
 
 def test_streams_of_both_kinds_queue_what_batch_jobs_queue(spark, sf0001, store):
@@ -42,3 +45,51 @@ def test_streams_of_both_kinds_queue_what_batch_jobs_queue(spark, sf0001, store)
     batch = discovery.run_discovery(spark, sf0001, RUN)
     discovery.run_feed_discovery(spark, sf0001, RUN, store=batch.store)
     assert {r.accession_number for r in batch.store.read("backlog").collect()} == queued
+
+
+def rows(df, *without: str) -> list[tuple]:
+    return sorted(map(repr, df.drop("created_at", *without).collect()))
+
+
+@pytest.mark.parametrize("n", [60, 1000])
+def test_streams_and_batches_in_turn_equal_one_load(spark, sf0001, n):
+    store = streaming.run_shared_store(spark, sf0001, n)
+    t = tables(spark, sf0001)
+    alone = TradeStore(spark, new_store_dir(spark, "test-alone"), store.backlog(), t.processed_filings, t.sec_filing_transactions)
+    run = load.run_load(spark, sf0001, RUN, store=alone)
+    assert rows(store.committed_trades()) == rows(run.trades())
+    assert sorted(r.accession_number for r in store.read("ledger").collect()) == sorted(r.accession_number for r in run.ledger_rows().collect())
+    rejections = [(r.accession_number, r.reason) for r in store.quarantine().collect()]
+    assert sorted(rejections) == sorted((r.accession_number, r.reason) for r in alone.quarantine().collect())
+
+
+def test_new_checkpoint_at_an_old_path_loses_nothing(spark, sf0001, store, tmp_path):
+    table = pq.read_table(os.path.join(sf0001, "filing_responses.parquet"))
+    checkpoint = tmp_path / "checkpoint"
+    for part in range(2):
+        arriving = tmp_path / f"arriving-{part}"
+        arriving.mkdir()
+        pq.write_table(table.filter([i % 2 == part for i in range(table.num_rows)]), arriving / "filing_responses.parquet")
+        streaming.run_stream_load(spark, sf0001, source_dir=str(arriving), store=store, checkpoint=str(checkpoint))
+        checkpoint.rename(tmp_path / f"old-checkpoint-{part}")
+    assert trade_ids(store) == sorted(r.id for r in load.load_filings(spark, sf0001, RUN).select("id").collect())
+
+
+def test_initial_load_finds_and_loads_everything_once(spark, sf0001):
+    run = initial.run_initial_load(spark, sf0001, RUN)
+    store = run.store
+    # The same discovery in single steps, without any earlier state.
+    steps = TradeStore.empty(spark, new_store_dir(spark, "test-steps"))
+    histories = discovery.run_discovery(spark, sf0001, RUN, store=steps)
+    found = {r.accession_number for r in histories.rows().collect()}
+    feed = discovery.run_feed_discovery(spark, sf0001, RUN, store=steps)
+    assert feed.added > 0 and not found & {r.accession_number for r in feed.rows().collect()}
+    assert rows(store.backlog()) == rows(steps.backlog())
+    assert rows(run.trades()) == rows(load.run_load(spark, sf0001, RUN, store=steps).trades()) != []
+
+    assert {r.kind for r in store.read("triage").collect()} == {"directory", "submissions", "feed", "filing"}
+    assert store.read("totals").count() == 1
+    assert sorted(map(tuple, store.read("outcomes").select("outcome", "filings", "trades").collect())) == sorted(map(tuple, run.outcome_counts().collect()))
+    before = [store.read(table).count() for table in ("trades", "ledger", "backlog", "quarantine")]
+    initial.run_initial_load(spark, sf0001, RUN, store)
+    assert [store.read(table).count() for table in ("trades", "ledger", "backlog", "quarantine")] == before
