@@ -18,9 +18,9 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 from math import inf
-from os.path import commonprefix
 
 import pyarrow as pa
 import regex
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from insiderlake.llm.text import chunks, slices
 
 # Encoded words kept between texts; the store starts anew beyond this number.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 600_000
 MAX_PAIRS = 1_000_000  # the same for pairs of neighbouring tokens
 
 
@@ -58,6 +58,7 @@ class WordEncoder:
         self.packed = {t: i.to_bytes(4, "little") for t, i in (self.vocab | self.special).items()}
         split = next(p for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
+        self.lines = regex.compile(f"\\n|{split['pattern']['Regex']}")
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.symbols = byte_symbols()
         self.after: dict[tuple[str, str], bool] = {}
@@ -121,83 +122,112 @@ class WordEncoder:
         known = self.after[left, right] = self.whole(right) and (not left or self.meeting(left, right) is None)
         return known
 
-    def last_token(self, path: list[str], word: str, stop: int, end: str = "") -> str:
-        """Last token of the encoding of ``word[:stop]``; ``path`` holds those of the shorter prefixes."""
-        vocab, after = self.vocab, self.after
-        for start in range(max(0, stop - self.longest), stop):
-            token = word[start:stop] + end
-            if token in vocab:
-                known = after.get((path[start], token))
-                if known or known is None and self.follows(path[start], token):
-                    return token
-        raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
-
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """The tokens of each distinct word (in byte symbols).
 
         Words in sorted order are the leaves of their trie in depth-first
         order, so the walk only has to keep the states of the current path.
         """
-        path, before = [""], ""
+        vocab, after, follows, longest = self.vocab, self.after, self.follows, self.longest
+        path, before = [""], ""  # the last tokens of the word's prefixes
         for word in sorted(words):
-            shared = len(commonprefix((before, word)))
+            length = len(word)
+            shared = min(len(path) - 1, length)
+            while before[:shared] != word[:shared]:
+                shared -= 1
             del path[shared + 1:]
-            for stop in range(len(path), len(word)):
-                path.append(self.last_token(path, word, stop))
-            tokens = [self.last_token(path, word, len(word), self.end)]
-            at = len(word) + len(self.end) - len(tokens[0])
+            for stop in range(shared + 1, length + 1):
+                whole = stop == length
+                for start in range(max(0, stop - longest), stop):
+                    token = word[start:] + self.end if whole else word[start:stop]
+                    if token in vocab:
+                        border = path[start], token
+                        known = after.get(border)
+                        if known or known is None and follows(*border):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
+                if not whole:
+                    path.append(token)
+            tokens = [token]
+            at = length + len(self.end) - len(token)
             while at:
-                tokens.append(path[at])
-                at -= len(path[at])
-            yield word, tokens[::-1]
-            before = word[: len(path) - 1]
+                token = path[at]
+                tokens.append(token)
+                at -= len(token)
+            tokens.reverse()
+            yield word, tokens
+            before = word[:-1]
 
     def keep(self, word: str, tokens: list[str]) -> None:
         """Keep a word's ids (as little-endian 32-bit integers in a row) and the text they decode to."""
         self.word_ids[word] = b"".join([self.packed[token] for token in tokens])
         self.word_text[word] = " ".join(tokens)
 
+    def split(self, runs: list[str]) -> Iterator[list[str]]:
+        """The words of each run of non-white characters, lower-cased; special tokens stay whole.
+
+        All runs are split in one go, each on a line of its own.
+        """
+        lines = "\n".join(runs)
+        if self.parts and self.parts.search(lines):
+            for run in runs:
+                yield [word for part in self.parts.split(run) for word in ([part] if part in self.special else self.words.findall(self.lowered(part)))]
+            return
+        words: list[str] = []
+        for word in self.lines.findall(self.lowered(lines) + "\n"):
+            if word == "\n":
+                yield words
+                words = []
+            else:
+                words.append(word)
+
+    @staticmethod
+    def lowered(text: str) -> str:
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
     def learn(self, new: set[str]) -> None:
         """Encode and decode the given runs of non-white characters and keep the results."""
-        if len(self.ids) + len(new) > MAX_KNOWN:
-            for store in (self.ids, self.decoded, self.word_ids, self.word_text):
-                store.clear()
         if len(self.after) > MAX_PAIRS:
             self.after.clear()
+        if len(self.word_ids) + len(new) > MAX_KNOWN:
+            self.word_ids.clear()
+            self.word_text.clear()
         for token in self.special:
             self.keep(token, [token])
-        split: dict[str, list[str]] = {}
-        for chunk in new:
-            parts = self.parts.split(chunk) if any(t in chunk for t in self.special) else [chunk]
-            split[chunk] = words = []
-            for part in parts:
-                if part in self.special:
-                    words.append(part)
-                elif part.isascii() and part.isprintable():
-                    words += self.words.findall(part.lower())
-                else:
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                    words += [w.encode().decode("latin-1").translate(self.symbols) for w in self.words.findall(part)]
-        missing = set().union(*split.values()).difference(self.word_ids)
-        for word, tokens in self.encode_words(missing):
-            self.keep(word, tokens)
-        for chunk, words in split.items():
+        runs = list(new)
+        split = list(self.split(runs))
+        missing = list(set().union(*split).difference(self.word_ids))
+        plain = {word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.symbols): word for word in missing}
+        for symbols, tokens in self.encode_words(plain):
+            self.keep(plain[symbols], tokens)
+        word_ids, word_text = self.word_ids, self.word_text
+        for run, words in zip(runs, split):
             if len(words) == 1:
-                self.ids[chunk], self.decoded[chunk] = self.word_ids[words[0]], self.word_text[words[0]]
+                self.ids[run], self.decoded[run] = word_ids[words[0]], word_text[words[0]]
             else:
-                self.ids[chunk] = b"".join([self.word_ids[word] for word in words])
-                self.decoded[chunk] = " ".join([self.word_text[word] for word in words])
+                self.ids[run] = b"".join([word_ids[word] for word in words])
+                self.decoded[run] = " ".join([word_text[word] for word in words])
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
         """Each text's ids (little-endian 32-bit integers in a row) and their decoded text."""
         split = [chunks(text) for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.ids)
-        self.learn(words if len(self.ids) + len(new) > MAX_KNOWN else new)
+        runs = set().union(*split)
+        new = runs.difference(self.ids)
+        if len(self.ids) + len(new) > MAX_KNOWN:  # what these texts need stays
+            self.ids, self.decoded = ({run: store[run] for run in runs - new} for store in (self.ids, self.decoded))
+        if new:
+            self.learn(new)
         for parts in split:
             yield b"".join(map(self.ids.__getitem__, parts)), " ".join(map(self.decoded.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def encoder_for(spec: str) -> WordEncoder:
+    """The encoder of a vocabulary; a worker process keeps it, with what it has learnt, from one task to the next."""
+    return WordEncoder(spec)
+
+
 def read_file(path: str) -> str:
     """A vocabulary file's text, read once where the job is planned and sent along with it."""
     with open(path, encoding="utf-8") as file:
@@ -210,7 +240,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(spec.value)
+        encoder = encoder_for(spec.value)
         for batch in batches:
             parts = []
             for run in slices(batch):
@@ -236,7 +266,7 @@ def encoding_digests(spark: SparkSession, text: Column, vocabulary: str) -> Colu
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(spec.value)
+        encoder = encoder_for(spec.value)
         for batch in batches:
             counts, ids_hex, decoded_hex = [], [], []
             for run in slices(batch):
