@@ -126,6 +126,18 @@ def extended(reaches: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     return matches.groupBy("seed", "reach").agg(F.min("lead").alias("lead"), (F.max("lead") - F.min("lead") + length).alias("size"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has ``held``, the number of rows of each.
+
+    Groups with over a thousandth of all rows are fewer than a thousand.  They
+    are broadcast, so that their rows stay where they are.
+    """
+    large = F.col("held") * 1000 > total
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(hot.select(*key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(hot, key).unionByName(rest).drop("held")
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``row`` and ``spans`` (start and stop in words) of what documents repeat from others with a smaller id.
 
@@ -133,19 +145,20 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     sown = docs.where("id is not null").select("id", "row", F.explode(seeds(F.col("text"), length)).alias("s")).select("id", "row", "s.*")
     sown = stored(sown, "seeds")
-    shared = sown.groupBy("seed").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("reach").alias("low"), F.max("reach").alias("high"), F.count("*").alias("n_reaches"))
-    shared = stored(shared.where("least < most").select("seed", (F.col("low") < F.col("high")).alias("differ"), "n_reaches"), "shared")
-    sown = stored(sown.join(shared, "seed"), "shared-seeds")
+    shared = sown.groupBy("seed").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("reach").alias("low"), F.max("reach").alias("high"), F.count("*").alias("held"))
+    shared = stored(shared.where("least < most").select("seed", (F.col("low") < F.col("high")).alias("differ"), F.col("held").alias("n_reaches"), "held"), "shared")
+    sown = stored(join_groups(sown, shared, ["seed"], sown.count()), "shared-seeds")
 
-    firsts = sown.groupBy("seed", "reach").agg(F.min(F.struct("id", "row", "start", "stop")).alias("first"), F.max("id").alias("most"), F.min("n_reaches").alias("n_reaches"), F.max("differ").alias("differ"))
-    firsts = stored(firsts.select("seed", "reach", "n_reaches", "differ", "most", "first.*"), "reaches")
+    firsts = sown.groupBy("seed", "reach").agg(F.min(F.struct("id", "row", "start", "stop")).alias("first"), F.max("id").alias("most"), F.min("n_reaches").alias("n_reaches"), F.max("differ").alias("differ"), F.count("*").alias("held"))
+    firsts = stored(firsts.select("seed", "reach", "n_reaches", "differ", "most", "held", "first.*"), "reaches")
     parts = extended(firsts.where("differ"), docs, length)
-    known = firsts.select("seed", "reach", "most", F.col("id").alias("first")).join(parts, ["seed", "reach"], "left").where("first < most or lead is not null")
+    known = firsts.select("seed", "reach", "most", "held", F.col("id").alias("first")).join(parts, ["seed", "reach"], "left").where("first < most or lead is not null")
+    known = stored(known, "known-reaches")
 
     copied = F.col("id") > F.col("first")
     start = F.when(copied, F.col("start")).otherwise(F.col("start") + F.col("lead"))
     stop = F.when(copied, F.col("stop")).otherwise(F.col("start") + F.col("lead") + F.col("size"))
-    spans = sown.join(known, ["seed", "reach"]).select("row", F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop")).alias("span")).where("span.start is not null")
+    spans = join_groups(sown, known, ["seed", "reach"], sown.count()).select("row", F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop")).alias("span")).where("span.start is not null")
     return spans.groupBy("row").agg(F.collect_list("span").alias("spans"))
 
 
