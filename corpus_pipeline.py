@@ -23,10 +23,17 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates.  Rows without an id stay."""
-    found = near_duplicates.near_duplicates(docs)
-    surplus = found.where("not kept").select(F.col("doc_id").alias("surplus_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["surplus_id"], "left_anti")
+    """One document of each group of near duplicates.
+
+    Rows are told apart by id and text together, so ids may repeat or be
+    missing.  Of rows that are equal in both, one stays.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    surplus = near_duplicates.near_duplicates(rows, id_col=row).where("not kept").select(row)
+    return rows.join(surplus, row, "left_anti").dropDuplicates([row, "doc_id"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
