@@ -79,3 +79,12 @@ def test_empty_conversations_and_archives(spark):
     assert chat_format.conversation_digests(chat_format.format_conversations(turns)).isEmpty()
     records = spark.createDataFrame([], "file string, offset bigint, record binary")
     assert fixity.audit(records, records).isEmpty()
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark, folder):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, WORDS, 0), (2, WORDS, 0), (2, other, 0), (4, other + " end", 0), (None, WORDS, 0), (None, WORDS, 0), (9, "alone " * 9, 0), (9, "alone " * 9, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted(r.text[:5] for r in kept.collect()) == ["alone", "other", "word0"]
