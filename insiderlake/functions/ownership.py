@@ -36,6 +36,7 @@ TRANSACTION = (
 # Only the parts of ownershipDocument the jobs read (column pruning for XML).
 DOCUMENT_SCHEMA = (
     "documentType array<string>,"
+    "periodOfReport array<string>,"
     "dateOfOriginalSubmission array<string>,"
     "issuer array<struct<issuerCik:array<string>,issuerTradingSymbol:array<string>>>,"
     "reportingOwner array<struct<"

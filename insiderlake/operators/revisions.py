@@ -25,29 +25,37 @@ def filing_identities(parsed: DataFrame) -> DataFrame:
         first("issuer", "issuerCik").alias("issuer_cik"),
         first("reportingOwner", "reportingOwnerId", "rptOwnerCik").alias("owner_cik"),
         leading_iso_date(F.regexp_replace("filed", "^(....)(..)(..)$", "$1-$2-$3")).alias("filed"),
+        first("periodOfReport").alias("period"),
         (F.coalesce(amends, F.lit("")) != "").alias("names_day"),
         leading_iso_date(amends).alias("amends_day"),
     )
 
 
-def amended_filings(identities: DataFrame) -> DataFrame:
+def amended_filings(identities: DataFrame, same_period: bool = False) -> DataFrame:
     """``accession_number`` of each amendment and ``original_accession``, null if none is known.
 
     The original was filed by the same owner about the same company on the day
     that the amendment names; without such a day it is the latest one filed no
-    later than the amendment.  Of several on one day the greatest accession
-    counts.  Originals are reduced to one per day first.  The latest one comes
+    later than the amendment (with ``same_period`` only one that reports on the
+    same period).  Of several on one day the greatest accession counts.  Originals are reduced to one per day first.  The latest one comes
     from a running value over an owner's filings, so no pairs are compared.
     """
     by = ["issuer_cik", "owner_cik"]
-    originals = identities.where((F.col("document_type") == ORIGINAL) & F.col("filed").isNotNull()).groupBy(*by, "filed").agg(F.max("accession_number").alias("original_accession"))
+    filed = identities.where((F.col("document_type") == ORIGINAL) & F.col("filed").isNotNull())
     amendments = identities.where(F.col("document_type") == AMENDMENT)
-    named = amendments.where("names_day").join(originals.withColumnRenamed("filed", "amends_day"), [*by, "amends_day"], "left")
 
-    events = amendments.where("not names_day").select(*by, "filed", "accession_number").unionByName(originals, allowMissingColumns=True)
-    # On one day originals come first.  Rows without a company, an owner or a day match nothing.
+    def originals() -> DataFrame:
+        return filed.groupBy(*by, "filed").agg(F.max("accession_number").alias("original_accession"))
+
+    named = amendments.where("names_day").join(originals().withColumnRenamed("filed", "amends_day"), [*by, "amends_day"], "left")
+    if same_period:
+        by.append("period")
+    events = amendments.where("not names_day").select(*by, "filed", "accession_number").unionByName(originals(), allowMissingColumns=True)
+    # On one day originals come first.  Rows that lack any of these match nothing.
     until = Window.partitionBy(*by).orderBy("filed", F.col("accession_number").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.col("issuer_cik").isNotNull() & F.col("owner_cik").isNotNull() & F.col("filed").isNotNull()
+    known = F.col("filed").isNotNull()
+    for column in by:
+        known = known & F.col(column).isNotNull()
     latest = events.withColumn("latest", F.last("original_accession", ignorenulls=True).over(until)).where("accession_number is not null").select(
         "accession_number", F.when(known, F.col("latest")).alias("original_accession"))
     return named.select("accession_number", "original_accession").unionByName(latest)
@@ -74,3 +82,19 @@ def trade_revisions(amended: DataFrame, trades: DataFrame) -> DataFrame:
         .when(F.col("new_there").isNull(), "removed").when(same, "same").otherwise("changed")
     )
     return both.select("accession_number", "original_accession", *LINE_KEY, "old_qty", "new_qty", "old_value", "new_value", change.alias("change"))
+
+
+def standing_filings(identities: DataFrame, amended: DataFrame, traded: DataFrame) -> DataFrame:
+    """Filings whose trades count, with the original that an amendment among them replaces.
+
+    ``traded`` lists the filings that have trades; others replace nothing.  Of
+    an original's amendments the one filed last counts, and neither the others
+    nor the original do.
+    """
+    amendments = amended.join(traded, "accession_number", "left_semi").join(identities.select("accession_number", "filed"), "accession_number")
+    # Nulls sort first in structs, so a missing day counts as the earliest.
+    latest = amendments.where("original_accession is not null").groupBy("original_accession").agg(F.max(F.struct("filed", "accession_number"))["accession_number"].alias("accession_number"))
+    alone = amendments.where("original_accession is null").select("accession_number", "original_accession")
+    originals = identities.where(F.col("document_type") == ORIGINAL).select("accession_number").join(
+        latest.select(F.col("original_accession").alias("accession_number")), "accession_number", "left_anti")
+    return originals.withColumn("original_accession", F.lit(None).cast("string")).unionByName(alone).unionByName(latest)

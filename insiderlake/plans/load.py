@@ -78,13 +78,14 @@ def outcome_counts(attempts: DataFrame) -> DataFrame:
 
 def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataFrame, run_ts: datetime,
                run_id: str, envelope_tz: str = "UTC", stop_before_ledger: bool = False, report: bool = False,
-               finished: bool = False, triaged: DataFrame | None = None) -> str | None:
+               finished: bool = False, replace: bool = False, triaged: DataFrame | None = None) -> str | None:
     """Load the claimed backlog rows as batch ``batch_id``.
 
     Returns the attempt id of this try, or None when the batch is already
     complete.  With ``report`` the counts per outcome are stored as well, and
     so are those of ``triaged`` responses.
-    ``finished`` filings are in the ledger already, which then stays as it is.
+    ``finished`` filings are in the ledger already, which then stays as it is;
+    with ``replace`` the trades written take the place of their earlier ones.
     """
     if store.is_complete(batch_id):
         return None
@@ -108,6 +109,8 @@ def load_batch(store: TradeStore, batch_id: int, claim: DataFrame, parsed: DataF
     store.write("attempts", batch_id, attempts, attempt)
     if report:
         store.write("outcomes", batch_id, outcome_counts(attempts), attempt)
+    if replace:
+        store.write("replaced", batch_id, loaded, attempt)
     if triaged is not None:
         store.write("triage", batch_id, response_counts(triaged), attempt)
     rejections = filing_rejections(validated, groups)

@@ -7,6 +7,7 @@ Layout under one root folder (a path in the cluster's shared storage)::
     outcomes/batch_id=N/attempt=A/     filings and trades per outcome of a load run
     quarantine/batch_id=N/attempt=A/   rejected filings with one row per reason, each once
     ledger/batch_id=N/attempt=A/       filings batch N finished
+    replaced/batch_id=N/attempt=A/     filings whose earlier trades give way to those of batch N
     backlog/batch_id=N/attempt=A/      backlog rows discovery batch N added
     stats/batch_id=N/attempt=A/        per-company discovery counts
     totals/batch_id=N/attempt=A/       companies, filings found and added by a discovery run
@@ -56,6 +57,7 @@ SCHEMAS = {
     "stats": "cik string, found bigint, added bigint",
     "totals": "ciks bigint, found bigint, added bigint",
     "triage": "kind string, outcome string, responses bigint",
+    "replaced": "accession_number string",
     "gaps": "cik string, reason string, attempts bigint, last_fetched_at timestamp",
     "outcomes": "outcome string, filings bigint, trades bigint",
 }
@@ -163,5 +165,8 @@ class TradeStore:
         return self.read("trades").select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())
 
     def all_trades(self) -> DataFrame:
-        """Landed trades (ids as text) plus committed store trades."""
-        return self.base_trades.unionByName(self.committed_trades())
+        """Landed trades (ids as text) and committed store trades, each filing's only from its latest repair on."""
+        repaired = self.read("replaced").groupBy("accession_number").agg(F.max("batch_id").alias("repair"))
+        stored = self.base_trades.withColumn("batch_id", F.lit(None).cast("bigint")).unionByName(self.read("trades").drop("attempt"))
+        current = stored.join(repaired, "accession_number", "left").where("repair is null or batch_id = repair")
+        return current.select(*StructType.fromDDL(TRADES_SCHEMA).fieldNames())

@@ -136,30 +136,75 @@ def test_cluster_windows_overlap_and_close(spark):
             assert {tuple(r) for r in analytics.cluster_buys(table, days, least).collect()} == brute_clusters(trades, days, least)
 
 
-def test_revisions_of_amended_filings(spark, folder):
+@pytest.fixture(scope="module")
+def documents(folder):
+    """What each well-formed filing or amendment says about itself, and its text."""
     texts = pd.concat([landed(folder, "filing_responses"), landed(folder, "amendment_responses")])
-    originals, amendments, trades = defaultdict(list), [], {}
+    found = {}
     for r in bf.latest_ok(texts).itertuples():
         body = re.sub(r' xmlns="[^"]*"', "", r.body)
         _, well_formed, root = bf.parse(body)
-        if not well_formed:
-            continue
-        trades[r.accession_number] = {(t["x"], t["trade_date"], t["trade_type"]): (t["qty"], t["value"]) for t in combined(body)[1]}
-        filed = re.search(r"FILED AS OF DATE:\s*([0-9]{8})", body)
-        key = tuple(bf.text_of(root.find(path)) for path in ("issuer/issuerCik", "reportingOwner/reportingOwnerId/rptOwnerCik"))
-        kind, day = bf.text_of(root.find("documentType")), filed and filed[1]
-        if kind == "4/A":
-            amendments.append((r.accession_number, key, day, (bf.text_of(root.find("dateOfOriginalSubmission")) or "").replace("-", "")))
-        elif kind == "4" and None not in key and day:
-            originals[key].append((day, r.accession_number))
+        if well_formed:
+            filed = re.search(r"FILED AS OF DATE:\s*([0-9]{8})", body)
+            key = tuple(bf.text_of(root.find(path)) for path in ("issuer/issuerCik", "reportingOwner/reportingOwnerId/rptOwnerCik"))
+            amends = (bf.text_of(root.find("dateOfOriginalSubmission")) or "").replace("-", "")
+            found[r.accession_number] = (bf.text_of(root.find("documentType")), key, filed and filed[1], amends, bf.text_of(root.find("periodOfReport")), body)
+    return found
+
+
+def original_of(documents: dict, accession: str, same_period: bool) -> str | None:
+    _, key, day, amends, period, _ = documents[accession]
+    known = [(o[2], other) for other, o in documents.items() if o[0] == "4" and o[1] == key and None not in key and o[2]
+             and (o[2] == amends or not amends and day and o[2] <= day and (not same_period or period and o[4] == period))]
+    return max(known, default=(None, None))[1]
+
+
+def test_revisions_of_amended_filings(spark, folder, documents):
     want = set()
-    for accession, key, day, amends in amendments:
-        known = [o for o in originals[key] if o[0] == amends or not amends and day and o[0] <= day]
-        original = max(known, default=(None, None))[1]
-        new, old = trades[accession], trades.get(original, {})
+    for accession in (a for a, d in documents.items() if d[0] == "4/A"):
+        original = original_of(documents, accession, False)
+        old, new = ({(t["x"], t["trade_date"], t["trade_type"]): (t["qty"], t["value"]) for t in combined(documents[a][-1])[1]} if a else {} for a in (original, accession))
         for line in new.keys() | old.keys():
             a, b = old.get(line), new.get(line)
             change = "no_original" if not original else "added" if a is None else "removed" if b is None else "same" if a == b else "changed"
             want.add((accession, original, *line, *[side and side[i] for i in (0, 1) for side in (a, b)], change))
     got = revisions.trade_revisions(spark, folder).collect()
     assert len(got) == len(want) > 0 and {tuple(r) for r in got} == want
+
+
+def test_latest_amendment_replaces_the_rest(spark, folder, documents):
+    trades = {a: rebuilt(d[-1]) for a, d in documents.items() if d[0] in ("4", "4/A")}
+    standing = {a: None for a in trades if documents[a][0] == "4"}
+    versions = defaultdict(list)
+    for accession in (a for a, t in trades.items() if t and documents[a][0] == "4/A"):
+        original = original_of(documents, accession, True)
+        if original:
+            versions[original].append((documents[accession][2] or "", accession))
+        else:
+            standing[accession] = None
+    for original, known in versions.items():
+        del standing[original]
+        standing[max(known)[1]] = original
+    want = Counter((a, original, t["x"], t["trade_date"], t["trade_type"], t["price"], t["qty"], t["value"]) for a, original in standing.items() for t in trades[a])
+    got = revisions.amended_trades(spark, folder).select("accession_number", "original_accession", "x", "trade_date", "trade_type", "price", "qty", "value").collect()
+    assert Counter(map(tuple, got)) == want
+
+
+def test_repair_replaces_whole_filings_once(spark, folder):
+    columns = ["x", "trade_date", "trade_type", "ticker", "insider_name", "price", "qty", "value"]
+    done, bodies, stored = set(landed(folder, "processed_filings").accession_number), usable(folder), defaultdict(list)
+    for r in landed(folder, "sec_filing_transactions").to_dict("records"):
+        if r["accession_number"] in done:
+            stored[r["accession_number"]].append(tuple(plain(r[c]) for c in columns))
+    want = Counter()
+    for accession, old in stored.items():
+        new = [tuple(t[c] for c in columns) for t in rebuilt(bodies[accession])] if accession in bodies else []
+        want.update((accession, *t) for t in (new or old))
+    run = audit.run_repair(spark, folder, RUN)
+
+    def current():
+        return Counter(map(tuple, analytics.committed_trades(run.store.all_trades(), run.store.ledger()).select("accession_number", *columns).collect()))
+
+    assert current() == want
+    assert audit.run_repair(spark, folder, RUN, run.store).trades().isEmpty()
+    assert current() == want and run.store.read("ledger").isEmpty()
