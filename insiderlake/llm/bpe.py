@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from math import inf
 
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from insiderlake.llm.text import chunks, slices
 
 # Encoded words kept between texts; the store starts anew beyond this number.
-MAX_KNOWN = 600_000
+MAX_KNOWN = 300_000
 MAX_PAIRS = 1_000_000  # the same for pairs of neighbouring tokens
 
 
@@ -222,12 +221,6 @@ class WordEncoder:
             yield b"".join(map(self.ids.__getitem__, parts)), " ".join(map(self.decoded.__getitem__, parts))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(spec: str) -> WordEncoder:
-    """The encoder of a vocabulary; a worker process keeps it, with what it has learnt, from one task to the next."""
-    return WordEncoder(spec)
-
-
 def read_file(path: str) -> str:
     """A vocabulary file's text, read once where the job is planned and sent along with it."""
     with open(path, encoding="utf-8") as file:
@@ -240,7 +233,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_for(spec.value)
+        encoder = WordEncoder(spec.value)
         for batch in batches:
             parts = []
             for run in slices(batch):
@@ -266,7 +259,7 @@ def encoding_digests(spark: SparkSession, text: Column, vocabulary: str) -> Colu
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_for(spec.value)
+        encoder = WordEncoder(spec.value)
         for batch in batches:
             counts, ids_hex, decoded_hex = [], [], []
             for run in slices(batch):
