@@ -37,8 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return docs.where(F.size(decontamination.leaks(docs, table(spark, tables_dir, "benchmark"))) == 0)
+    """Documents that hold no benchmark item.
+
+    Items shorter than a seed do not count, since phrases of a few words occur by chance.
+    """
+    leaks = decontamination.leaks(docs, table(spark, tables_dir, "benchmark"))
+    return docs.where(~F.exists(leaks, lambda item: F.exists(item["tiles"], lambda tile: tile["words"] >= decontamination.SEED_WORDS)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
