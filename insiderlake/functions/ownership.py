@@ -50,6 +50,13 @@ DOCUMENT_SCHEMA = (
     "_corrupt_record string"
 )
 
+_HELD = (
+    f"struct<securityTitle:{LEAF},postTransactionAmounts:struct<sharesOwnedFollowingTransaction:{LEAF}>,"
+    f"ownershipNature:struct<directOrIndirectOwnership:{LEAF},natureOfOwnership:{LEAF}>>"
+)
+# Lines as ``position_lines`` wraps them.
+POSITIONS_SCHEMA = f"nonDerivativeTable array<struct<line:array<struct<nonDerivativeTransaction:{_HELD},nonDerivativeHolding:{_HELD}>>>>"
+
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -89,6 +96,20 @@ def parse_document(raw: Column) -> Column:
     return F.from_xml(document_text(raw), DOCUMENT_SCHEMA, XML_OPTIONS)
 
 
+def position_lines(body: Column) -> Column:
+    """Non-derivative transactions and holdings of a submission's document, together in document order.
+
+    Parsing sorts elements by name, so each is first wrapped in a ``line``
+    element.  Tags that do not match still do not match afterwards.
+    """
+    text = document_text(raw_document(body))
+    opened = F.regexp_replace(text, r"(<nonDerivative(?:Transaction|Holding)(?:\s[^>]*)?(?<!/)>)", "<line>$1")
+    wrapped = F.regexp_replace(opened, r"(</nonDerivative(?:Transaction|Holding)\s*>)", "$1</line>")
+    tables = F.from_xml(wrapped, POSITIONS_SCHEMA, {"ignoreSurroundingSpaces": "false"})["nonDerivativeTable"]
+    lines = F.flatten(F.filter(tables["line"], lambda found: found.isNotNull()))
+    return F.transform(lines, lambda line: F.coalesce(line["nonDerivativeTransaction"], line["nonDerivativeHolding"]))
+
+
 def envelope_time_text(body: Column) -> Column:
     """Digits after the first ``<ACCEPTANCE-DATETIME>`` tag and optional spaces.
 

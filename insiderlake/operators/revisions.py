@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,6 +13,11 @@ ORIGINAL, AMENDMENT = "4", "4/A"
 LINE_KEY = ["x", "trade_date", "trade_type"]
 
 
+def filed_date() -> Column:
+    """The date in ``filed``, which holds the envelope's eight digits."""
+    return leading_iso_date(F.regexp_replace("filed", "^(....)(..)(..)$", "$1-$2-$3"))
+
+
 def filing_identities(parsed: DataFrame) -> DataFrame:
     """Who filed each well-formed document, when, about which company, and what it says to amend.
 
@@ -24,7 +29,7 @@ def filing_identities(parsed: DataFrame) -> DataFrame:
         first("documentType").alias("document_type"),
         first("issuer", "issuerCik").alias("issuer_cik"),
         first("reportingOwner", "reportingOwnerId", "rptOwnerCik").alias("owner_cik"),
-        leading_iso_date(F.regexp_replace("filed", "^(....)(..)(..)$", "$1-$2-$3")).alias("filed"),
+        filed_date().alias("filed"),
         first("periodOfReport").alias("period"),
         (F.coalesce(amends, F.lit("")) != "").alias("names_day"),
         leading_iso_date(amends).alias("amends_day"),
@@ -37,8 +42,9 @@ def amended_filings(identities: DataFrame, same_period: bool = False) -> DataFra
     The original was filed by the same owner about the same company on the day
     that the amendment names; without such a day it is the latest one filed no
     later than the amendment (with ``same_period`` only one that reports on the
-    same period).  Of several on one day the greatest accession counts.  Originals are reduced to one per day first.  The latest one comes
-    from a running value over an owner's filings, so no pairs are compared.
+    same period).  Of several on one day the greatest accession counts.
+    Originals are reduced to one per day first.  The latest one comes from a
+    running value over an owner's filings, so no pairs are compared.
     """
     by = ["issuer_cik", "owner_cik"]
     filed = identities.where((F.col("document_type") == ORIGINAL) & F.col("filed").isNotNull())
