@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tracemalloc
 
+import corpus_pipeline
 from insiderlake.llm.decontamination import SEED_WORDS, Matcher, indexed
 
 
@@ -67,3 +68,11 @@ def test_short_items_and_scripts_without_spaces():
     assert held("york new") == held("") == held(None) == held("...") == {}
     assert held("彼は「今日は良い天気ですね」と言った") == {2: 1.0}
     assert held("OK!") == {3: 1.0}
+
+
+def test_the_pipeline_keeps_texts_with_short_items_only(spark, tmp_path):
+    items = [(1, "New York"), (2, "one two three four five six")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "in New York today"), (2, "so one two three four five six"), (3, None)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
