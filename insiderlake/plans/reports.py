@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlake.operators import analytics, companies, interchange
+from insiderlake.operators import analytics, companies, interchange, surveillance
 from insiderlake.plans.common import directory, tables
 from insiderlake.sources.responses import usable_payloads
 
@@ -79,3 +79,13 @@ def issuer_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_buys(spark: SparkSession, tables_dir: str, days: int = 30, min_insiders: int = 2) -> DataFrame:
     """Companies whose shares several insiders bought within a short time."""
     return analytics.cluster_buys(_committed(spark, tables_dir), days, min_insiders)
+
+
+def suspect_prices(spark: SparkSession, tables_dir: str, days: int = 90, factor: float = 5, min_peers: int = 3) -> DataFrame:
+    """Loaded trades priced far from other trades in the same shares around that date."""
+    return surveillance.suspect_prices(_committed(spark, tables_dir), days, factor, min_peers)
+
+
+def short_swing_profits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insiders' purchases and dearer sales of one company's shares less than six months apart."""
+    return surveillance.short_swing_profits(_committed(spark, tables_dir))
