@@ -11,6 +11,8 @@ import pytest
 
 import brute_force as bf
 from insiderlake.plans import discovery
+from insiderlake.sources import feed
+from insiderlake.sources.tables import FEED_RESPONSES, ddl
 
 RUN = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -77,3 +79,14 @@ def test_feed_history_reconcile(spark, folder, feed_refs, history_refs):
     got = {r.accession_number: (r.in_feed, r.in_history, list(r.feed_ciks))
            for r in discovery.feed_history_reconcile(spark, folder).collect()}
     assert got == want
+
+
+def test_feed_link_without_accession_in_a_join(spark):
+    # Both entries are made up for the test; the first link ends after the CIK.
+    folder = "https://www.sec.gov/Archives/edgar/data/1234567"
+    links = (folder, f"{folder}/000123456724000001/index.htm")
+    entries = "".join(f'<entry><link rel="alternate" href="{link}"/><updated>2024-05-01T10:00:00Z</updated></entry>' for link in links)
+    page = spark.createDataFrame([(1, 0, "", 200, f"<feed>{entries}</feed>", RUN)], ddl(FEED_RESPONSES))
+    wanted = spark.createDataFrame([("0001234567-24-000001",)], "accession_number string")
+    found = feed.feed_filings(page).groupBy("accession_number").count().join(wanted, "accession_number", "left_semi")
+    assert [tuple(r) for r in found.collect()] == [("0001234567-24-000001", 1)]
