@@ -60,6 +60,18 @@ def test_drain_equals_single_load(spark, sf0001, clean_trades, n):
     assert rows(load.run_drain(spark, sf0001, n, RUN).trades()) == clean_trades
 
 
+@pytest.mark.parametrize("at_once", [21, 100_000])
+def test_small_rounds_are_loaded_together(spark, sf0001, clean_trades, monkeypatch, at_once):
+    monkeypatch.setattr(load, "FILINGS_AT_ONCE", at_once)
+    run = load.run_drain(spark, sf0001, 7, RUN)
+    assert rows(run.trades()) == clean_trades
+    tried = run.attempts().groupBy("batch_id").agg({"accession_number": "count"}).collect()
+    sizes = [n for _, n in sorted(map(tuple, tried))]
+    assert set(sizes[:-1]) == {7} and 0 < sizes[-1] <= 7
+    assert len(run.batches) == len(sizes)
+    assert len(run.tries) == -(-7 * len(sizes) // at_once)
+
+
 def test_replay_of_committed_batch_is_skipped(spark, sf0001, clean_trades):
     first = load.run_load(spark, sf0001, RUN)
     replay = load.run_load(spark, sf0001, RUN, store=first.store, batch_id=first.batches[0])
