@@ -90,6 +90,18 @@ def test_restart_after_trades_before_ledger(spark, sf0001, clean_trades):
     assert rows(store.committed_trades()) == clean_trades
 
 
+def test_stop_among_rounds_that_are_loaded_together(spark, sf0001, clean_trades):
+    store = TradeStore.over(tables(spark, sf0001), new_store_dir(spark, "test-recovery"))
+    with pytest.raises(load.LoadInterrupted):
+        load.run_drain(spark, sf0001, 7, RUN, store=store, stop_before_ledger_of_round=5)
+    commits = store.commits().collect()
+    assert sorted(r.batch_id for r in commits) == [1, 2, 3, 4]
+    assert len({r.attempt for r in commits}) == 1
+    load.run_drain(spark, sf0001, 7, RUN, store=store)
+    assert rows(store.committed_trades()) == clean_trades
+    assert store.read("ledger").groupBy("accession_number").count().where("count > 1").isEmpty()
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001, clean_trades):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
