@@ -102,6 +102,33 @@ def test_stop_among_rounds_that_are_loaded_together(spark, sf0001, clean_trades)
     assert store.read("ledger").groupBy("accession_number").count().where("count > 1").isEmpty()
 
 
+def test_stopped_drain_parses_no_payload_of_later_rounds(spark, sf0001, monkeypatch):
+    written = []
+
+    def by_part(rows):
+        written.append(kept(rows))
+        return written[-1]
+
+    kept = load.by_part
+    monkeypatch.setattr(load, "by_part", by_part)
+    with pytest.raises(load.LoadInterrupted):
+        load.run_drain(spark, sf0001, 7, RUN, stop_before_ledger_of_round=2)
+    claims, parsed = written
+    assert claims.count() > 14
+    reached = {r.accession_number for r in claims.where("round < 2").collect()}
+    assert {r.accession_number for r in parsed.collect()} <= reached
+
+
+def test_tasks_share_the_files_of_batches_written_together(spark, sf0001):
+    store = TradeStore.over(tables(spark, sf0001), new_store_dir(spark, "test-batches"))
+    done = spark.range(1, 41).selectExpr("id as batch_id", "string(id) as accession_number", "timestamp'2025-01-01' as processed_at")
+    store.write_batches("ledger", done, "a", 40)
+    store.commit(1, "a", 40)
+    assert store.read("ledger").where("batch_id = accession_number").count() == 40
+    files = [os.path.basename(f).split("-")[1] for f in spark.read.parquet(store.path("ledger")).inputFiles()]
+    assert len(files) == 40 and len(set(files)) > 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001, clean_trades):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
